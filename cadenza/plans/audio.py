@@ -13,6 +13,10 @@ from cadenza.session import new_run_dir
 from cadenza.sources import read_table, write_parquet
 
 COEFFICIENTS = [f"mfcc_{i:02d}" for i in range(20)]
+# Setting used when the evaluation job must fit its own model (the smallest regularisation of the full grid);
+# the full grid search stays the default of the training job.
+EVALUATION_REG = [0.001]
+EVALUATION_ELASTIC = [0.01]
 
 
 def _recordings(spark: SparkSession, data_dir: str, split: str) -> DataFrame:
@@ -113,7 +117,8 @@ def evaluate_genre_classifier(spark: SparkSession, data_dir: str, model_dir: str
     per-genre, weighted and overall precision, recall and F1 over rows whose genre the model knows."""
     if model_dir is None:
         model_dir = new_run_dir(spark, "genre_model")
-        train_genre_classifier(spark, data_dir, reg_params, elastic_nets, model_dir=model_dir)
+        train_genre_classifier(spark, data_dir, reg_params or EVALUATION_REG, elastic_nets or EVALUATION_ELASTIC,
+                               model_dir=model_dir)
     model = PipelineModel.load(model_dir)
     rows, _ = _complete(_recordings(spark, data_dir, "validation"))
     target = out_dir or new_run_dir(spark, "genre_predictions")

@@ -66,9 +66,10 @@ def read_csv_untyped(spark: SparkSession, path: str, *, sep: str = ",", multi_li
 
 
 def split_parsed_rows(df: DataFrame, corrupt_column: str = CORRUPT_COLUMN) -> tuple[DataFrame, DataFrame]:
-    """(rows that parsed, raw text of rows that did not). The parsed side no longer has the raw column."""
+    """(rows that parsed, rows that did not). The parsed side loses the raw-text column; the rejected side
+    keeps it next to whatever fields could be read, so each rejected row can be traced to its input."""
     good = df.where(F.col(corrupt_column).isNull()).drop(corrupt_column)
-    bad = df.where(F.col(corrupt_column).isNotNull()).select(corrupt_column)
+    bad = df.where(F.col(corrupt_column).isNotNull())
     return good, bad
 
 

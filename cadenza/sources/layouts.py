@@ -34,10 +34,17 @@ def write_repartitioned(df: DataFrame, path: str, n_files: int, column: str, *,
     df.repartition(n_files, column).write.mode(mode).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, columns: list[str], *, mode: str = "errorifexists") -> None:
+def write_partitioned(df: DataFrame, path: str, columns: list[str], *, files_per_value: int = 4,
+                      mode: str = "errorifexists") -> None:
     """One directory per value of ``columns``; Spark escapes characters such as '/' in directory names and
-    stores nulls in its default partition directory."""
-    df.write.mode(mode).partitionBy(*columns).parquet(path)
+    stores nulls in its default partition directory.
+
+    Rows are first shuffled by the partition values plus a small hash salt, so each directory receives at
+    most ``files_per_value`` files (not one per writing task) and a very frequent value is still written
+    by ``files_per_value`` tasks rather than one.
+    """
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_value))
+    df.repartition(*[F.col(c) for c in columns], salt).write.mode(mode).partitionBy(*columns).parquet(path)
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
