@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.functions.text import split_lines, words
+from cadenza.functions.text import ASCII_PUNCTUATION, WHITESPACE_RUN, split_lines
 
 
 def text_lines(df: DataFrame, text_col: str = "text") -> DataFrame:
@@ -15,8 +15,14 @@ def text_lines(df: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def tokenize_words(df: DataFrame, text_col: str) -> DataFrame:
-    """One row per token of ``text_col``, in a column ``word``."""
-    return df.select(F.explode(words(F.col(text_col))).alias("word"))
+    """One row per token of ``text_col``, in a column ``word``.
+
+    Pieces are exploded first and trimmed as plain column expressions, which stay inside whole-stage code
+    generation (array lambdas would be interpreted row by row).
+    """
+    pieces = df.select(F.explode(F.split(F.col(text_col), WHITESPACE_RUN)).alias("piece"))
+    trimmed = pieces.select(F.btrim(F.col("piece"), F.lit(ASCII_PUNCTUATION)).alias("word"))
+    return trimmed.where(F.length("word") > 0)
 
 
 def word_count(df: DataFrame, text_col: str = "text") -> DataFrame:
