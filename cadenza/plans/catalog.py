@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cadenza.operators import catalog as ops
 from cadenza.session import new_run_dir
 from cadenza.sources import read_delimited, read_table, write_delimited
-from cadenza.sources.layouts import count_exchanges, write_bucketed
+from cadenza.sources.layouts import join_moves_data, write_bucketed
 
 # The term used by the term lookups; any exact string works.
 DEFAULT_TERM = "rock"
@@ -144,7 +144,8 @@ def bucket_catalog_by_artist(spark: SparkSession, data_dir: str, n_buckets: int
     """Saves artists, tracks and artist_terms bucketed and sorted by artist_id into ``n_buckets`` buckets,
     then runs the three-way artist lookup on the bucketed tables.
 
-    Raises if the planned lookup join still contains a shuffle exchange. Buckets should be sized so one
+    Raises if joining the bucketed tables on artist_id would still move data (checked with broadcasts
+    ruled out, so the check holds at any table size). Buckets should be sized so one
     bucket file stays around a few hundred MB: at 100 TB that means thousands of buckets, fixed once.
     """
     artists, tracks, artist_terms = _catalog(spark, data_dir, "artists", "tracks", "artist_terms")
@@ -156,10 +157,8 @@ def bucket_catalog_by_artist(spark: SparkSession, data_dir: str, n_buckets: int
         write_bucketed(df, names[name], "artist_id", n_buckets, f"{root}/{name}")
     b_artists, b_tracks, b_terms = (spark.table(names[n]) for n in ("artists", "tracks", "artist_terms"))
     track_id = track_id if track_id is not None else first_track_id(b_tracks)
-    joined = b_tracks.join(b_artists, "artist_id").join(b_terms, "artist_id").select(
-        "artist_id", "artist_name", "term")
-    if count_exchanges(joined) != 0:
-        raise AssertionError("the bucketed artist join still shuffles")
+    if join_moves_data(b_tracks, b_artists, "artist_id") or join_moves_data(b_tracks, b_terms, "artist_id"):
+        raise AssertionError("the bucketed artist join still moves data")
     return ops.artist_terms_for_track(b_artists, b_tracks, b_terms, track_id)
 
 

@@ -72,11 +72,30 @@ def physical_plan(df: DataFrame, mode: str = "formatted") -> str:
     return buffer.getvalue()
 
 
-def count_exchanges(df: DataFrame) -> int:
-    """Number of shuffle exchanges in the planned query (broadcasts not included)."""
+def count_exchanges(df: DataFrame, include_broadcast: bool = True) -> int:
+    """Number of exchanges (data movement between tasks) in the planned query."""
     plan = physical_plan(df, "simple")
-    return sum(1 for line in plan.splitlines() if "Exchange " in line and "BroadcastExchange" not in line)
+    return sum(1 for line in plan.splitlines()
+               if "Exchange " in line and (include_broadcast or "BroadcastExchange" not in line))
+
+
+@contextlib.contextmanager
+def sql_conf(spark: SparkSession, key: str, value: str):
+    """Sets a session SQL option for the duration of a block, then restores it."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
+
+
+def join_moves_data(left: DataFrame, right: DataFrame, on: str) -> bool:
+    """Whether a join of the two tables on ``on`` needs any exchange when broadcasts are ruled out, that is
+    whether the tables are not already co-partitioned on the key."""
+    with sql_conf(left.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        return count_exchanges(left.join(right, on)) > 0
 
-
-def null_safe_filter_value(column: str, value) -> F.Column:
-    return F.col(column).eqNullSafe(F.lit(value))
