@@ -34,17 +34,30 @@ def write_repartitioned(df: DataFrame, path: str, n_files: int, column: str, *,
     df.repartition(n_files, column).write.mode(mode).parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, columns: list[str], *, files_per_value: int = 4,
+def write_partitioned(df: DataFrame, path: str, columns: list[str], *, rows_per_file: int = 1_000_000,
                       mode: str = "errorifexists") -> None:
     """One directory per value of ``columns``; Spark escapes characters such as '/' in directory names and
     stores nulls in its default partition directory.
 
-    Rows are first shuffled by the partition values plus a small hash salt, so each directory receives at
-    most ``files_per_value`` files (not one per writing task) and a very frequent value is still written
-    by ``files_per_value`` tasks rather than one.
+    Rows are shuffled by the partition values before writing, so a directory gets one file per
+    ``rows_per_file`` rows rather than one file per writing task. A value with more rows is spread over
+    proportionally many tasks by a hash salt, so a very frequent value never funnels into a single task.
+    The per-value counts have one row per directory to be written.
     """
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_value))
-    df.repartition(*[F.col(c) for c in columns], salt).write.mode(mode).partitionBy(*columns).parquet(path)
+    keys = [f"_key{i}" for i in range(len(columns))]
+    counts = df.groupBy(*[F.col(c).alias(k) for c, k in zip(columns, keys)]).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file))).cast("long").alias("_files"))
+    cond = None
+    for c, k in zip(columns, keys):
+        eq = F.col(c).eqNullSafe(F.col(k))
+        cond = eq if cond is None else cond & eq
+    salted = df.join(counts, cond, "inner").select(*df.columns, "_files")
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col("_files"))
+    # An explicit partition count keeps the writers parallel: adaptive execution would otherwise merge the
+    # small shuffle partitions of a small table into one task that writes every directory alone.
+    n_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (salted.repartition(n_tasks, *[F.col(c) for c in columns], salt).drop("_files")
+     .write.mode(mode).partitionBy(*columns).parquet(path))
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
