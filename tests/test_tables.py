@@ -30,6 +30,7 @@ def test_job_matches_sql(spark, request, folder, job, sql):
 
 
 def test_sailors_published_result(spark):
+    # the classic ten-sailor textbook example (invented people), with its published distinct-boat counts
     sailors = spark.createDataFrame(
         [(22, "Dustin", 7, 45.0), (29, "Brutus", 1, 33.0), (31, "Lubber", 8, 55.5), (32, "Andy", 8, 25.5),
          (58, "Rusty", 10, 35.0), (64, "Horatio", 7, 35.0), (71, "Zorba", 10, 16.0), (74, "Horatio", 9, 35.0),
@@ -51,6 +52,7 @@ def test_sailors_published_result(spark):
 
 
 def test_word_count_example(spark):
+    # made-up text exercising quotes, inner punctuation, case and curly quotes
     df = spark.createDataFrame([('"Don\'t" stop--now, Stop... -- stop (stop) “x”',), (None,)], "text STRING")
     got = {r.word: r.n for r in text.word_count(df).collect()}
     assert got == {"stop": 2, "Don't": 1, "stop--now": 1, "Stop": 1, "“x”": 1}
