@@ -67,7 +67,9 @@ def read_csv_untyped(spark: SparkSession, path: str, *, sep: str = ",", multi_li
 
 def split_parsed_rows(df: DataFrame, corrupt_column: str = CORRUPT_COLUMN) -> tuple[DataFrame, DataFrame]:
     """(rows that parsed, rows that did not). The parsed side loses the raw-text column; the rejected side
-    keeps it next to whatever fields could be read, so each rejected row can be traced to its input."""
+    keeps it next to whatever fields could be read, so each rejected row can be traced to its input.
+    Spark refuses a query on the rejected side that reads nothing but the raw-text column (a bare
+    ``count()``); write or collect the rejected rows instead, or persist the parsed input first."""
     good = df.where(F.col(corrupt_column).isNull()).drop(corrupt_column)
     bad = df.where(F.col(corrupt_column).isNotNull())
     return good, bad
