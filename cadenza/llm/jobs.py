@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import contamination, language, line_dedup, packing, simhash
+from cadenza.llm import contamination, language, line_dedup, packing, quality, simhash, token_counts
 from cadenza.sources import read_table
 
 
@@ -39,3 +39,13 @@ def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the passages that an earlier place already has."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeats(docs)
+
+
+def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and greedy word pieces of every document."""
+    return token_counts.count_tokens(read_table(spark, data_dir, "documents"), keep=["doc_id"])
+
+
+def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text measures of every document and whether it passes the rules of its language and source."""
+    return quality.apply_quality_rules(read_table(spark, data_dir, "documents"))

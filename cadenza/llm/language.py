@@ -7,6 +7,7 @@ into one score per n-gram and language, so that whole texts are scored by sums o
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,24 +35,19 @@ class LanguageModel:
     threshold: float
 
 
-def ngram_buckets(words: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash buckets of the n-grams of each word between two spaces, in lower case, and how many each word has."""
+def ngram_buckets(words: pa.Array, n_buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each n-gram size, the hash buckets of the n-grams of all words and how many each word has.
+
+    Words are taken in lower case and with a space after them."""
     padded = pc.binary_join_element_wise(pa.scalar(""), pc.utf8_lower(words), pa.scalar(""), pa.scalar(" "))
-    ends = np.cumsum(pc.binary_length(padded).to_numpy(zero_copy_only=False), dtype=np.int64)
+    sizes = pc.binary_length(padded).to_numpy(zero_copy_only=False)
     data = np.frombuffer("".join(padded.to_pylist()).encode(), np.uint8).astype(np.uint32)
-    word = np.repeat(np.arange(len(words)), np.diff(ends, prepend=0))
-    left = ends[word] - np.arange(len(data))
+    left = np.repeat(np.cumsum(sizes, dtype=np.int32), sizes) - np.arange(len(data), dtype=np.int32)
     value = np.zeros(len(data), np.uint32)
-    buckets, owners = [], []
     for n in range(1, max(NGRAMS) + 1):
         value[: len(data) - n + 1] = value[: len(data) - n + 1] * np.uint32(257) + data[n - 1:] + np.uint32(1)
         if n in NGRAMS:
-            fits = left >= n
-            buckets.append(((value[fits] * np.uint32(2654435761) ^ np.uint32(n * 40503)) >> np.uint32(7)) % np.uint32(n_buckets))
-            owners.append(word[fits])
-    owner = np.concatenate(owners)
-    order = np.argsort(owner, kind="stable")
-    return np.concatenate(buckets)[order], np.bincount(owner, minlength=len(words))
+            yield (value[left >= n] * np.uint32(2654435761) ^ np.uint32(n * 40503)) % np.uint32(n_buckets), np.maximum(sizes - n + 1, 0)
 
 
 def _sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -118,7 +114,10 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", label_col:
     rng = np.random.default_rng(seed)
     target = np.searchsorted(languages, labels)
     words = split_words(pa.array(texts, pa.string()))
-    grams, per_word = ngram_buckets(words.unique, n_buckets)
+    parts = list(ngram_buckets(words.unique, n_buckets))
+    per_word = sum(n for _, n in parts)
+    owner = np.concatenate([np.repeat(np.arange(len(n)), n) for _, n in parts])
+    grams = np.concatenate([found for found, _ in parts])[np.argsort(owner, kind="stable")]
     gram_start = np.cumsum(per_word) - per_word
     embed = rng.normal(0, 0.1, (n_buckets, dim)).astype(np.float32)
     layer, bias = np.zeros((dim, len(languages)), np.float32), np.zeros(len(languages), np.float32)
@@ -187,9 +186,11 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
             if not known.languages:
                 return [pa.array([UNKNOWN] * len(texts)), pa.array(np.zeros(len(texts))), pa.array(np.ones(len(texts), bool))]
             words: Words = split_words(texts)
-            grams, per_word = ngram_buckets(words.unique, len(known.scores))
-            by_word = np.column_stack([_sum_runs(known.scores[grams], per_word), per_word,
-                                       pc.match_substring_regex(words.unique, r"\pL").to_numpy(zero_copy_only=False)]).astype(np.float32)
+            by_word = np.zeros((len(words.unique), len(known.languages) + 2), np.float32)
+            for grams, per_word in ngram_buckets(words.unique, len(known.scores)):
+                by_word[:, :-2] += _sum_runs(known.scores[grams], per_word)
+                by_word[:, -2] += per_word
+            by_word[:, -1] = pc.match_substring_regex(words.unique, r"\pL")
             sums = _sum_runs(by_word[words.codes], np.diff(words.starts)).astype(np.float64)
             chance = _softmax((sums[:, :-2] / np.maximum(sums[:, -2:-1], 1) + known.bias) / known.temperature)
             best, lettered = chance.argmax(1), sums[:, -1] > 0

@@ -23,7 +23,7 @@ SENTENCE_COST = 4
 INSIDE_COST = 48
 SEQUENCE_COST = 16
 STRETCH = 128
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 5 << 20
 
 
 def choose_cuts(places: np.ndarray, costs: np.ndarray, length: int, unpadded: tuple[int, ...] = ()) -> list[int]:

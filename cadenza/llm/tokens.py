@@ -27,13 +27,17 @@ def read_tokenizer(path: str | None = None) -> str:
         return file.read()
 
 
-def _word_tokenizer(spec: str, split: pre_tokenizers.PreTokenizer) -> Tokenizer:
-    """The same merges without a word cache, which only costs time for words that are new each time."""
+def _merges_without_cache(spec: str) -> models.BPE:
+    """The tokenizer's merges without its word cache, which only costs time for words that are new each time."""
     model = json.loads(spec)["model"]
     merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-    fast = Tokenizer(models.BPE(vocab=model["vocab"], merges=merges, cache_capacity=0))
-    fast.pre_tokenizer = split
-    return fast
+    return models.BPE(vocab=model["vocab"], merges=merges, cache_capacity=0)
+
+
+def _tokenizer(model: models.BPE, split: pre_tokenizers.PreTokenizer) -> Tokenizer:
+    found = Tokenizer(model)
+    found.pre_tokenizer = split
+    return found
 
 
 def _byte_letters() -> dict[int, str]:
@@ -46,12 +50,13 @@ def _byte_letters() -> dict[int, str]:
 class TokenEncoder:
     """Encodes arrays of texts; keeps the ids of at most ``max_words`` words, the latest used first."""
 
-    def __init__(self, spec: str, max_words: int = 400_000):
+    def __init__(self, spec: str, max_words: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.whole = Tokenizer.from_str(spec)
         self.whole.encode_special_tokens = True
-        self.words = _word_tokenizer(spec, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True))
-        self.letters = _word_tokenizer(spec, pre_tokenizers.CharDelimiterSplit("\n"))
+        self.whole.model = model = _merges_without_cache(spec)
+        self.words = _tokenizer(model, pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True))
+        self.letters = _tokenizer(model, pre_tokenizers.CharDelimiterSplit("\n"))
         self.letter_of_byte = _byte_letters()
         self.tokens = [self.whole.id_to_token(i) or "" for i in range(self.whole.get_vocab_size())]
         self.starts_word = np.array([t.startswith("Ġ") for t in self.tokens])
