@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import contamination, language, line_dedup, packing, quality, simhash, token_counts
+from cadenza.llm import contamination, language, line_dedup, packing, quality, simhash, token_counts, token_files
+from cadenza.session import new_run_dir
 from cadenza.sources import read_table
 
 
@@ -49,3 +50,11 @@ def count_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text measures of every document and whether it passes the rules of its language and source."""
     return quality.apply_quality_rules(read_table(spark, data_dir, "documents"))
+
+
+def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents' token ids in compressed blocks, reads them back and gives each document's checksum."""
+    path = new_run_dir(spark, "token_files")
+    token_files.write_token_files(read_table(spark, data_dir, "documents"), path)
+    found = token_files.read_token_files(spark.read.parquet(f"{path}/blocks"), spark.read.parquet(f"{path}/frequencies"))
+    return found.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
