@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import contamination, language, line_dedup, packing, quality, simhash, token_counts, token_files
+from cadenza.llm import contamination, language, line_dedup, packing, quality, simhash, token_counts, token_files, warc
 from cadenza.session import new_run_dir
 from cadenza.sources import read_table
 
@@ -58,3 +58,10 @@ def store_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     token_files.write_token_files(read_table(spark, data_dir, "documents"), path)
     found = token_files.read_token_files(spark.read.parquet(f"{path}/blocks"), spark.read.parquet(f"{path}/frequencies"))
     return found.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to web archives and reads every capture back through the index."""
+    path = new_run_dir(spark, "web_archive")
+    directory = warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    return warc.read_captures(directory, path, payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
