@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import contamination, language, line_dedup, packing, quality, simhash, token_counts, token_files, warc
+from cadenza.llm import contamination, language, line_dedup, packing, quality, simhash, token_counts, token_files, toxicity, warc
 from cadenza.session import new_run_dir
 from cadenza.sources import read_table
 
@@ -65,3 +65,13 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "web_archive")
     directory = warc.write_archives(read_table(spark, data_dir, "pages"), path)
     return warc.read_captures(directory, path, payload=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, by a model trained on two thirds of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where("toxic is not null")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = toxicity.train_toxicity_model(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    found = toxicity.score_toxicity(docs, model, keep=["doc_id"])
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

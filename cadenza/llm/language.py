@@ -35,7 +35,7 @@ class LanguageModel:
     threshold: float
 
 
-def ngram_buckets(words: pa.Array, n_buckets: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def ngram_buckets(words: pa.Array, n_buckets: int, ngrams: tuple[int, ...] = NGRAMS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram size, the hash buckets of the n-grams of all words and how many each word has.
 
     Words are taken in lower case and with a space after them."""
@@ -44,13 +44,13 @@ def ngram_buckets(words: pa.Array, n_buckets: int) -> Iterator[tuple[np.ndarray,
     data = np.frombuffer("".join(padded.to_pylist()).encode(), np.uint8).astype(np.uint32)
     left = np.repeat(np.cumsum(sizes, dtype=np.int32), sizes) - np.arange(len(data), dtype=np.int32)
     value = np.zeros(len(data), np.uint32)
-    for n in range(1, max(NGRAMS) + 1):
+    for n in range(1, max(ngrams) + 1):
         value[: len(data) - n + 1] = value[: len(data) - n + 1] * np.uint32(257) + data[n - 1:] + np.uint32(1)
-        if n in NGRAMS:
+        if n in ngrams:
             yield (value[left >= n] * np.uint32(2654435761) ^ np.uint32(n * 40503)) % np.uint32(n_buckets), np.maximum(sizes - n + 1, 0)
 
 
-def _sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def sum_runs(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Sums of consecutive runs of rows; an empty run gives zeros."""
     out = np.zeros((len(lengths), *values.shape[1:]), values.dtype)
     full = np.flatnonzero(lengths)
@@ -142,7 +142,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", label_col:
             if not len(part):
                 continue
             found, n = features(part)
-            mean = _sum_runs(embed[found], n) / np.maximum(n, 1)[:, None]
+            mean = sum_runs(embed[found], n) / np.maximum(n, 1)[:, None]
             error = _softmax(mean @ layer + bias)
             error[np.arange(len(part)), target[part]] -= 1
             back = (rate * error @ layer.T / np.sqrt(np.maximum(n, 1))[:, None]).astype(np.float32)
@@ -158,7 +158,7 @@ def train_language_model(labelled: DataFrame, text_col: str = "text", label_col:
     scores[~seen] = 0
     held = held if len(held) else train
     found, n = features(held)
-    logits = _sum_runs(scores[found], n) / np.maximum(n, 1)[:, None] + bias
+    logits = sum_runs(scores[found], n) / np.maximum(n, 1)[:, None] + bias
     truth = target[held]
     loss = {t: -np.log(_softmax(logits / t)[np.arange(len(held)), truth] + 1e-12).mean() for t in np.geomspace(0.05, 5, 40)}
     temperature = float(min(loss, key=loss.get))
@@ -188,10 +188,10 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
             words: Words = split_words(texts)
             by_word = np.zeros((len(words.unique), len(known.languages) + 2), np.float32)
             for grams, per_word in ngram_buckets(words.unique, len(known.scores)):
-                by_word[:, :-2] += _sum_runs(known.scores[grams], per_word)
+                by_word[:, :-2] += sum_runs(known.scores[grams], per_word)
                 by_word[:, -2] += per_word
             by_word[:, -1] = pc.match_substring_regex(words.unique, r"\pL")
-            sums = _sum_runs(by_word[words.codes], np.diff(words.starts)).astype(np.float64)
+            sums = sum_runs(by_word[words.codes], np.diff(words.starts)).astype(np.float64)
             chance = _softmax((sums[:, :-2] / np.maximum(sums[:, -2:-1], 1) + known.bias) / known.temperature)
             best, lettered = chance.argmax(1), sums[:, -1] > 0
             sure = np.where(lettered, chance.max(1), 0.0)
