@@ -45,7 +45,8 @@ def ngram_buckets(words: pa.Array, n_buckets: int, ngrams: tuple[int, ...] = NGR
     left = np.repeat(np.cumsum(sizes, dtype=np.int32), sizes) - np.arange(len(data), dtype=np.int32)
     value = np.zeros(len(data), np.uint32)
     for n in range(1, max(ngrams) + 1):
-        value[: len(data) - n + 1] = value[: len(data) - n + 1] * np.uint32(257) + data[n - 1:] + np.uint32(1)
+        many = max(0, len(data) - n + 1)
+        value[:many] = value[:many] * np.uint32(257) + data[n - 1:][:many] + np.uint32(1)
         if n in ngrams:
             yield (value[left >= n] * np.uint32(2654435761) ^ np.uint32(n * 40503)) % np.uint32(n_buckets), np.maximum(sizes - n + 1, 0)
 

@@ -91,12 +91,12 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         low, high = ({m: F.kll_sketch_get_quantile_double(source[m], F.lit(q)) for m in MEASURES} for q in (0.05, 0.95))
         return [(high[m] + reach * (high[m] - low[m]) + margin).alias(f"{prefix}_{m}") for m, margin in MEASURES.items()]
 
-    whole = sketches.agg(*[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
+    whole = sketches.agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
     own = sketches.where(F.col("n") >= min_rows).select(*[F.col(k).alias(f"of_{k}") for k in keys], *limits(sketches, "own"))
     match = F.lit(True)
     for k in keys:
         match = match & F.col(k).eqNullSafe(F.col(f"of_{k}"))
-    general = whole.where(" and ".join(f"{m} is not null" for m in MEASURES)).select(*limits(whole, "all")).first()
+    general = whole.where("n > 0").select(*limits(whole, "all")).first()
     usual = F.lit(True)
     for m in MEASURES:
         usual = usual & (F.col(m) <= F.coalesce(f"own_{m}", F.lit(general[f"all_{m}"] if general else None).cast("double"), F.lit(float("inf"))))
