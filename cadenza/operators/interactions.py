@@ -110,24 +110,16 @@ def count_distinct_listeners(df: DataFrame) -> DataFrame:
                   F.count_distinct("track_id").alias("n_tracks"))
 
 
-def approx_listeners_per_track(df: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
+def approx_listeners_per_track(df: DataFrame) -> DataFrame:
     """Per track: an estimate of distinct listeners and the exact sum of plays.
 
-    A HyperLogLog++ sketch per track (``approx_count_distinct``) bounds the memory of popular tracks no
-    matter how many rows they have. Small tracks, whose estimate is under ``exact_below``, are recounted
-    exactly from distinct (track, user) pairs restricted to them; that pass only moves the rows of small
-    tracks, so tracks with up to ``exact_below`` listeners come out exact.
+    One theta sketch per track bounds the memory of popular tracks no matter how many rows they have; it counts
+    exactly until it is full, so tracks with few listeners come out exact. Partial sketches merge before the shuffle.
     """
     rows = df.where(F.col("track_id").isNotNull())
-    sketch = rows.groupBy("track_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("estimate"), F.sum("count").alias("plays"))
-    small = sketch.where(F.col("estimate") < exact_below).select("track_id")
-    exact = (rows.where(F.col("user_id").isNotNull()).join(small, "track_id", "left_semi")
-             .select("track_id", "user_id").distinct().groupBy("track_id").agg(F.count(F.lit(1)).alias("exact")))
-    joined = sketch.join(exact, "track_id", "left")
-    listeners = F.when(F.col("estimate") < exact_below, F.coalesce(F.col("exact"), F.lit(0))).otherwise(F.col("estimate"))
-    return joined.select("track_id", listeners.cast("bigint").alias("listeners"),
-                         F.coalesce(F.col("plays"), F.lit(0)).cast("bigint").alias("plays"))
+    listeners = F.theta_sketch_estimate(F.theta_sketch_agg("user_id", 12))
+    return rows.groupBy("track_id").agg(F.coalesce(listeners, F.lit(0)).cast("bigint").alias("listeners"),
+                                        F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("plays"))
 
 
 def id_dictionary(df: DataFrame, column: str) -> DataFrame:

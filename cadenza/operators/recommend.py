@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cadenza.operators.interactions import id_dictionary, index_column
+from cadenza.operators.neighbors import top_k
 from cadenza.operators.relational import drop_index_column
 from cadenza.session import shared_dir
 
@@ -91,23 +92,21 @@ def score_pairs(model: FactorModel, df: DataFrame) -> DataFrame:
     return model.als.transform(indexed).drop("user_idx", "track_idx")
 
 
-def recommend(model: FactorModel, k: int = 500, users: DataFrame | None = None) -> DataFrame:
+def recommend(model: FactorModel, k: int = 500, users: DataFrame | None = None, ties: str = "track_id") -> DataFrame:
     """(user_id, rank, track_id, score): each user's ``k`` highest-scoring tracks, ranked by descending
-    score with ties by track id. With ``users`` (a table of user_id), only those users are scored.
-
-    Scoring uses ALS's blocked matrix products; only the k best per user leave each block.
+    score. Equal scores are ordered by track id, or by track index with ``ties="index"``, before the cut at
+    ``k``. With ``users`` (a table of user_id), only those users are scored.
     """
-    if users is None:
-        recs = model.als.recommendForAllUsers(k)
-    else:
-        subset = index_column(users.select("user_id").distinct(), model.users, "user_id", "user_idx")
-        recs = model.als.recommendForUserSubset(subset, k)
-    flat = recs.select("user_idx", F.explode("recommendations").alias("r")).select(
-        "user_idx", F.col("r.track_idx").alias("track_idx"), F.col("r.rating").alias("score"))
-    named = (flat.join(model.users.select(F.col("idx").alias("user_idx"), F.col("id").alias("user_id")), "user_idx")
-             .join(model.tracks.select(F.col("idx").alias("track_idx"), F.col("id").alias("track_id")), "track_idx"))
-    order = Window.partitionBy("user_id").orderBy(F.col("score").desc(), F.col("track_id").asc())
-    return named.select("user_id", F.row_number().over(order).cast("int").alias("rank"), "track_id",
+    known = model.users if users is None else model.users.join(
+        users.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
+    queries = model.als.userFactors.withColumnRenamed("id", "idx").join(known, "idx").select(
+        "id", F.col("features").alias("vec"))
+    tracks = model.als.itemFactors.withColumnRenamed("id", "idx").join(model.tracks, "idx")
+    item = "id" if ties == "track_id" else "idx"
+    found = top_k(queries, tracks.select(F.col(item).alias("id"), F.col("features").alias("vec")), k)
+    if item == "idx":
+        found = found.join(tracks.select(F.col("idx").alias("item_id"), "id"), "item_id").drop("item_id").withColumnRenamed("id", "item_id")
+    return found.select(F.col("query_id").alias("user_id"), "rank", F.col("item_id").alias("track_id"),
                         F.col("score").cast("float").alias("score"))
 
 
@@ -182,6 +181,6 @@ def evaluate_map(model: FactorModel, heldout: DataFrame, k: int = 500, min_count
     known = index_column(index_column(usable_interactions(heldout), model.users, "user_id", "user_idx"),
                          model.tracks, "track_id", "track_idx")
     truth = truth_pairs(known, min_count).cache()
-    recs = recommend(model, k, users=truth.select("user_id"))
+    recs = recommend(model, k, users=truth.select("user_id"), ties="index")
     out = mean_average_precision(recs, truth, k)
     return out

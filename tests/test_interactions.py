@@ -101,3 +101,18 @@ def test_dictionary_is_dense_with_many_partitions(spark):
     assert sorted(r.idx for r in rows) == list(range(700))
     ordered = sorted(rows, key=lambda r: (-r.n_rows, r.id))
     assert [r.idx for r in ordered] == list(range(700))
+
+
+def test_listener_estimates(spark):
+    """Tracks with 100, 1,000 and 5,000 listeners, each with two rows."""
+    from pyspark.sql import functions as F
+
+    from cadenza.operators.interactions import approx_listeners_per_track
+    sizes = {"a": 100, "b": 1000, "c": 5000}
+    rows = None
+    for track, n in sizes.items():
+        part = spark.range(2 * n).select(F.lit(track).alias("track_id"), (F.col("id") % n).cast("string").alias("user_id"), F.lit(1).cast("long").alias("count"))
+        rows = part if rows is None else rows.union(part)
+    found = {r.track_id: r for r in approx_listeners_per_track(rows).collect()}
+    assert found["a"].listeners == 100 and found["b"].listeners == 1000 and abs(found["c"].listeners - 5000) < 250
+    assert all(found[t].plays == 2 * n for t, n in sizes.items())

@@ -87,3 +87,18 @@ def test_factor_jobs_on_tables(spark, sf001):
     assert tables["user"].dim == 10
     result = jobs.evaluate_als_map(spark, sf001).first()
     assert 0 <= result["map"] <= 1 and result["n_users"] > 0
+
+
+def test_equal_scores_are_cut_in_order(spark):
+    """Sixty tracks with one vector: the first five by id, or by index, are recommended."""
+    from types import SimpleNamespace
+
+    def factors(n):
+        return spark.createDataFrame([(i, [1.0, 2.0]) for i in range(n)], "id int, features array<float>")
+
+    tracks = spark.createDataFrame([(f"t{59 - i:03d}", i) for i in range(60)], "id string, idx int")
+    users = spark.createDataFrame([("a", 0), ("b", 1)], "id string, idx int")
+    model = rec.FactorModel(SimpleNamespace(userFactors=factors(2), itemFactors=factors(60)), users, tracks)
+    for ties, expected in (("track_id", [f"t{i:03d}" for i in range(5)]), ("index", [f"t{59 - i:03d}" for i in range(5)])):
+        rows = sorted(rec.recommend(model, 5, ties=ties).collect())
+        assert [r.track_id for r in rows] == expected * 2 and [r.rank for r in rows] == [1, 2, 3, 4, 5] * 2
