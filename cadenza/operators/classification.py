@@ -34,26 +34,27 @@ def tune_classifier(rows: DataFrame, columns: list[str], reg_params=None, elasti
 
     Returns (best fitted pipeline, one row per grid point: reg_param, elastic_net, mean_f1, is_best). The
     best point is the highest mean F1, ties to the smaller reg_param, then the smaller elastic_net. Grid
-    points are fitted ``parallelism`` at a time; the input is cached since every fit scans it.
+    points are fitted ``parallelism`` at a time. Scaling and label numbers do not depend on the grid: they are
+    fitted once on all rows, and only the regression is cross-validated, on their cached result.
     """
     reg_params = sorted(set(reg_params or REG_PARAM_GRID))
     elastic_nets = sorted(set(elastic_nets or ELASTIC_NET_GRID))
-    pipeline = classifier_pipeline(columns)
-    lr = pipeline.getStages()[-1]
+    *preparation, lr = classifier_pipeline(columns).getStages()
+    prepared = Pipeline(stages=preparation).fit(rows)
     grid = ParamGridBuilder().addGrid(lr.regParam, reg_params).addGrid(lr.elasticNetParam, elastic_nets).build()
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction", metricName="f1")
-    rows = rows.cache()
-    cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
+    labelled = prepared.transform(rows).select("features", "label").cache()
+    cv = CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator, numFolds=folds,
                         seed=seed, parallelism=parallelism)
-    cv_model = cv.fit(rows)
+    cv_model = cv.fit(labelled)
     results = [(pm[lr.regParam], pm[lr.elasticNetParam], float(m)) for pm, m in zip(grid, cv_model.avgMetrics)]
     best = sorted(results, key=lambda r: (-r[2], r[0], r[1]))[0]
     table = rows.sparkSession.createDataFrame(
         [(r, e, m, (r, e) == best[:2]) for r, e, m in results],
         "reg_param DOUBLE, elastic_net DOUBLE, mean_f1 DOUBLE, is_best BOOLEAN")
-    model = pipeline.copy({lr.regParam: best[0], lr.elasticNetParam: best[1]}).fit(rows)
-    rows.unpersist()
-    return model, table
+    fitted = lr.fit(labelled, {lr.regParam: best[0], lr.elasticNetParam: best[1]})
+    labelled.unpersist()
+    return PipelineModel([*prepared.stages, fitted]), table
 
 
 def predict_all(model: PipelineModel, rows: DataFrame, label: str = "genre") -> DataFrame:

@@ -60,19 +60,25 @@ class FactorModel:
         return self.als.rank
 
 
+def id_dictionaries(ratings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Checkpointed tables (id, idx) of the users and of the tracks."""
+    shared_dir(ratings.sparkSession)
+    return id_dictionary(ratings, "user_id"), id_dictionary(ratings, "track_id")
+
+
 def train_factor_model(ratings: DataFrame, rank: int = 10, reg_param: float = 0.05, alpha: float = 1.0,
-                       max_iter: int = 10, seed: int = 0) -> FactorModel:
-    """Builds id dictionaries from ``ratings`` and fits implicit-preference ALS on the indexed rows.
+                       max_iter: int = 10, seed: int = 0, dictionaries: tuple[DataFrame, DataFrame] | None = None) -> FactorModel:
+    """Fits implicit-preference ALS on ``ratings``, indexed by ``dictionaries`` (built from them by default).
 
     Repeated rows stay repeated (each contributes to the fit). The dictionaries are checkpointed tables,
     never driver-side label lists, so vocabularies of any size fit; ALS checkpoints its factor lineage
-    into the session's shared folder.
+    into the session's shared folder. Factors are fitted in as many blocks as the cluster runs tasks.
     """
-    shared_dir(ratings.sparkSession)
-    users = id_dictionary(ratings, "user_id").cache()
-    tracks = id_dictionary(ratings, "track_id").cache()
+    users, tracks = dictionaries or id_dictionaries(ratings)
+    blocks = max(10, ratings.sparkSession.sparkContext.defaultParallelism)
     indexed = index_column(index_column(ratings, users, "user_id", "user_idx"), tracks, "track_id", "track_idx")
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, alpha=alpha, implicitPrefs=True, seed=seed,
+              numUserBlocks=blocks, numItemBlocks=blocks,
               userCol="user_idx", itemCol="track_idx", ratingCol="rating", coldStartStrategy="drop")
     return FactorModel(als.fit(indexed), users, tracks)
 
@@ -180,7 +186,6 @@ def evaluate_map(model: FactorModel, heldout: DataFrame, k: int = 500, min_count
     before the truth sets are built; only users with truth are scored."""
     known = index_column(index_column(usable_interactions(heldout), model.users, "user_id", "user_idx"),
                          model.tracks, "track_id", "track_idx")
-    truth = truth_pairs(known, min_count).cache()
+    truth = truth_pairs(known, min_count).checkpoint()
     recs = recommend(model, k, users=truth.select("user_id"), ties="index")
-    out = mean_average_precision(recs, truth, k)
-    return out
+    return mean_average_precision(recs, truth, k)

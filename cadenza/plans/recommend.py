@@ -121,9 +121,11 @@ def tune_als_grid(spark: SparkSession, data_dir: str, grid=None, out_dir: str |
     train = _split(spark, data_dir, "cf_train")
     ratings = rec.rating_strategy(train, "none").cache()
     validation = _split(spark, data_dir, "cf_validation")
+    dictionaries = rec.id_dictionaries(ratings)
     results = []
     for rank, reg, alpha in grid:
-        model = rec.train_factor_model(ratings, rank=rank, reg_param=reg, alpha=alpha, max_iter=10, seed=0)
+        model = rec.train_factor_model(ratings, rank=rank, reg_param=reg, alpha=alpha, max_iter=10, seed=0,
+                                       dictionaries=dictionaries)
         score = rec.evaluate_map(model, validation, K).first()["map"]
         results.append((rank, reg, alpha, float(score), model))
     best = sorted(results, key=lambda r: (-r[3], r[0], r[1], r[2]))[0]

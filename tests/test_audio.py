@@ -58,6 +58,8 @@ def test_silhouette_matches_pairwise_definition(spark):
     got = clustering.silhouette(df, "f", "g").first()
     assert got.silhouette == pytest.approx(brute_silhouette(x, g), rel=1e-9)
     assert got.n_rows == 60 and got.n_groups == 4
+    blocks = clustering.silhouette(df, "f", "g", group_block=2).first()
+    assert blocks.silhouette == pytest.approx(got.silhouette, rel=1e-9) and blocks.n_rows == 60
     single = clustering.silhouette(df.where(F.col("g") == 0), "f", "g").first()
     assert single.silhouette is None and single.n_groups == 1
 
