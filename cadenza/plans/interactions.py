@@ -83,9 +83,12 @@ def downsample_training_interactions(spark: SparkSession, data_dir: str, n_tail:
 
 
 def held_out_rows_not_in_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct test rows that training does not have. Only training rows of test users can match, so the others
+    drop before the comparison moves any rows."""
     triple = ["user_id", "count", "track_id"]
-    return except_distinct(_split(spark, data_dir, "test").select(*triple),
-                           _split(spark, data_dir, "train").select(*triple))
+    test, train = (_split(spark, data_dir, name).select(*triple) for name in ("test", "train"))
+    users = test.select(F.col("user_id").alias("test_user")).distinct()
+    return except_distinct(test, train.join(users, F.col("user_id").eqNullSafe(F.col("test_user")), "left_semi"))
 
 
 HELD_OUT_ROWS_NOT_IN_TRAINING_SQL = """

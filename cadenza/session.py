@@ -44,7 +44,8 @@ def build_session(app_name: str = "cadenza", master: str | None = None, shuffle_
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def shared_dir(spark: SparkSession) -> str:

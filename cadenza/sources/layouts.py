@@ -72,8 +72,8 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType | str) -
 def write_bucketed(df: DataFrame, table: str, key: str, n_buckets: int, path: str, *,
                    mode: str = "errorifexists") -> None:
     """Saves ``df`` as an external catalog table at ``path``, hashed into ``n_buckets`` buckets by ``key``
-    and sorted by it inside each bucket. Tables bucketed the same way join on ``key`` without an exchange."""
-    (df.write.mode(mode).bucketBy(n_buckets, key).sortBy(key)
+    and sorted by it inside each bucket, one file for each. Tables bucketed the same way join on ``key`` without an exchange."""
+    (df.repartition(n_buckets, key).write.mode(mode).bucketBy(n_buckets, key).sortBy(key)
      .option("path", path).saveAsTable(table))
 
 

@@ -3,13 +3,15 @@
 New Parquet files in a landing folder are picked up as micro-batches. The aggregation state (one row per
 track) lives in the checkpoint folder, together with the list of files already processed, so a stopped
 job resumes where it left off and no file is counted twice. After every batch the complete totals table
-is written to ``<output>/batch=<id>`` and only then published by writing the batch id to
-``<output>/_latest`` — a retried batch rewrites its own folder, so a restart never exposes a half-written
-or double-counted table.
+is written to a new folder below ``<output>/batch=<id>`` and only then published by adding a row to
+``<output>/_latest``. Nothing that was published is rewritten, so readers always find a complete table, also
+while a batch is retried.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,9 +40,10 @@ def start_track_totals(spark: SparkSession, landing: str, output: str, checkpoin
     plays = reader.parquet(landing)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id LONG").coalesce(1).write.mode("overwrite").parquet(
-            f"{output}/_latest")
+        folder = f"batch={batch_id}/{uuid.uuid4().hex[:12]}"
+        batch.write.parquet(f"{output}/{folder}")
+        spark.createDataFrame([(batch_id, folder)], "batch_id LONG, folder STRING").coalesce(1).write.mode(
+            "append").parquet(f"{output}/_latest")
 
     writer = (track_totals(plays).writeStream.outputMode("complete").foreachBatch(publish)
               .option("checkpointLocation", checkpoint))
@@ -50,5 +53,5 @@ def start_track_totals(spark: SparkSession, landing: str, output: str, checkpoin
 
 def read_latest_totals(spark: SparkSession, output: str) -> DataFrame:
     """The totals table of the last published batch."""
-    latest = spark.read.parquet(f"{output}/_latest").first()["batch_id"]
-    return spark.read.parquet(f"{output}/batch={latest}")
+    latest = spark.read.parquet(f"{output}/_latest").orderBy(F.desc("batch_id"), "folder").first()
+    return spark.read.parquet(f"{output}/{latest['folder']}")
