@@ -129,7 +129,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     source.mapInArrow(fingerprint, piece_type).write.parquet(f"{path}/pieces")
     pieces = spark.read.parquet(f"{path}/pieces")
     marks = pieces.select("doc", F.explode(F.arrays_zip("places", "keys")).alias("m")).select("doc", F.col("m.places").alias("place"), F.col("m.keys").alias("key"))
-    first = marks.groupBy("key").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first")
+    # Written first, so that the join reads two shuffles and the places of a very common passage can be split.
+    first = marks.groupBy("key").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    first.select("key", "first").write.parquet(f"{path}/first")
+    first = spark.read.parquet(f"{path}/first")
     later = marks.join(first, "key").where(F.struct("doc", "place") > F.col("first"))
     pairs = later.groupBy("doc", F.col("first.doc").alias("other")).agg(F.sort_array(F.collect_list(F.struct("place", F.col("first.place").alias("at")))).alias("matches"))
     texts = pieces.select("doc", "pieces")
