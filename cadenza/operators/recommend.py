@@ -181,11 +181,16 @@ def ranking_metrics_at_k(ranked: DataFrame, truth: DataFrame, k: int = 500, shar
                       F.coalesce(F.avg("ndcg"), F.lit(0.0)).alias("ndcg_at_k"), F.count(F.lit(1)).alias("n_users"))
 
 
+def known_truth(model: FactorModel, heldout: DataFrame, min_count: int = 0) -> DataFrame:
+    """Truth pairs of the held-out rows whose user and track the model knows."""
+    known = index_column(index_column(usable_interactions(heldout), model.users, "user_id", "user_idx"),
+                         model.tracks, "track_id", "track_idx")
+    return truth_pairs(known, min_count)
+
+
 def evaluate_map(model: FactorModel, heldout: DataFrame, k: int = 500, min_count: int = 0) -> DataFrame:
     """MAP@k of the model's recommendations for held-out users. Rows with ids unknown to the model drop
     before the truth sets are built; only users with truth are scored."""
-    known = index_column(index_column(usable_interactions(heldout), model.users, "user_id", "user_idx"),
-                         model.tracks, "track_id", "track_idx")
-    truth = truth_pairs(known, min_count).checkpoint()
+    truth = known_truth(model, heldout, min_count).checkpoint()
     recs = recommend(model, k, users=truth.select("user_id"), ties="index")
     return mean_average_precision(recs, truth, k)
