@@ -73,9 +73,10 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """The id, the counts of ``text_measures``, ``base_failed`` and ``kept`` for each row.
 
     ``base_failed``: fewer than 20 words, or over 30 % of the words in repeated windows. ``kept``: not so, and each
-    measure at most ``reach`` times the distance between the 5th and 95th percentile (and a margin) above the 95th
-    of the rows that pass in the same groups. Groups of fewer than ``min_rows`` such rows use the limits of all
-    rows. A null group value is a group of its own; null and empty texts fail.
+    measure at most ``reach`` times the distance between the quartiles (and a margin) above the median of the rows
+    that pass in the same groups. Bad texts do not move these limits far while they are under a quarter of a group.
+    Groups of fewer than ``min_rows`` such rows use the limits of all rows. A null group value is a group of its
+    own; null and empty texts fail.
     """
     spark = docs.sparkSession
     counts = T.StructType([T.StructField(c, T.LongType()) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")])
@@ -88,8 +89,8 @@ def apply_quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     sketches = rows.where("not base_failed").groupBy(*keys).agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in MEASURES]).checkpoint()
 
     def limits(source: DataFrame, prefix: str) -> list[Column]:
-        low, high = ({m: F.kll_sketch_get_quantile_double(source[m], F.lit(q)) for m in MEASURES} for q in (0.05, 0.95))
-        return [(high[m] + reach * (high[m] - low[m]) + margin).alias(f"{prefix}_{m}") for m, margin in MEASURES.items()]
+        low, middle, high = ({m: F.kll_sketch_get_quantile_double(source[m], F.lit(q)) for m in MEASURES} for q in (0.25, 0.5, 0.75))
+        return [(middle[m] + reach * (high[m] - low[m]) + margin).alias(f"{prefix}_{m}") for m, margin in MEASURES.items()]
 
     whole = sketches.agg(F.sum("n").alias("n"), *[F.kll_merge_agg_double(m).alias(m) for m in MEASURES])
     own = sketches.where(F.col("n") >= min_rows).select(*[F.col(k).alias(f"of_{k}") for k in keys], *limits(sketches, "own"))

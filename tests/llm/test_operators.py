@@ -143,6 +143,15 @@ def test_quality_measures(docs):
     assert (n_words, chars, symbols, lines, repeats) == (20, len(re.sub(r"\s", "", text)), 2, 1, 16)
 
 
+def test_many_bad_texts_do_not_widen_the_limits(spark):
+    """A fifth of each group's texts are made-up tables with a bar between words."""
+    rows = [(i, prose(i, 80), "en", "web" if i % 2 else "forum") for i in range(400)]
+    rows = [(i, t.replace(" ", " | ") if i % 10 in (0, 1) else t, lang, source) for i, t, lang, source in rows]
+    found = quality.apply_quality_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert not any(r.base_failed for r in found)
+    assert {r.doc_id for r in found if not r.kept} == {i for i in range(400) if i % 10 in (0, 1)}
+
+
 def test_language_and_toxicity_learn_planted_signs(spark):
     rng = random.Random(3)
     syllables = {"aa": ["ka", "to", "mi"], "bb": ["shre", "undt", "olf"]}
