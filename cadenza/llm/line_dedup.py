@@ -1,10 +1,10 @@
 """Removing passages that repeat within and across documents.
 
-Texts are cut into lines, and lines into sentences, so that a passage pasted into a longer line is found too. From
-every window of such pieces with at least ``min_words`` words, winnowing selects the piece with the smallest hash:
-two texts that share a window select the same piece in it. A selected piece and what follows it, up to
-``min_words`` words, make a fingerprint. Each fingerprint's first place (by document id, then position) is the one
-that stays. Later places are matched with it, and the match is extended both ways over equal pieces.
+Texts are cut into lines, and lines into sentences, so that a passage pasted into a longer line is found too. Each
+piece and what follows it, up to ``min_words`` words, make a fingerprint: two texts that share a run of so many words
+share the fingerprint of its first piece. Each fingerprint's first place (by document id, then position) is the one
+that stays. Later places are matched with it, and the match is extended both ways over equal pieces. Blank lines do
+not count as pieces here; they go with the piece before them.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from cadenza.session import new_run_dir
 _CLASS = np.zeros(256, np.uint8)
 _CLASS[[9, 10, 11, 12, 13, 32]] = 1
 _CLASS[[33, 46, 63]] = 2
-PLACE_BITS = 20
 
 
 def cut_pieces(texts: pa.Array) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
@@ -56,29 +55,19 @@ def piece_hashes(data: bytes, begins: np.ndarray) -> np.ndarray:
     return np.fromiter((digest(data[a:b].strip()) for a, b in zip(at, at[1:], strict=False)), np.uint64, max(len(at) - 1, 0))
 
 
-def winnow(hashes: np.ndarray, words: np.ndarray, firsts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Selected pieces and their fingerprints."""
+def fingerprints(hashes: np.ndarray, words: np.ndarray, firsts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pieces from which a text has ``min_words`` words or more, and the fingerprint of each. All pieces have words."""
     before = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
-    text_end = np.repeat(firsts[1:], np.diff(firsts))
     stop = np.searchsorted(before, before[:-1] + min_words)
-    full = np.flatnonzero((stop <= text_end) & (words > 0))
-    if not len(full):
-        return full, np.zeros(0, np.uint64)
-    mask = np.uint64((1 << PLACE_BITS) - 1)
-    ranked = np.append((hashes & ~mask) | (np.arange(len(hashes), dtype=np.uint64) & mask), np.uint64(0))
-    ranked[:-1][words == 0] = np.iinfo(np.uint64).max
-    least = np.minimum.reduceat(ranked, np.column_stack([full, stop[full]]).ravel())[::2]
-    chosen = np.unique(full + ((least & mask).astype(np.int64) - full) % (1 << PLACE_BITS))
-    chosen = chosen[stop[chosen] <= text_end[chosen]]
+    places = np.flatnonzero(stop <= np.repeat(firsts[1:], np.diff(firsts)))
     mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(31)
-    key = np.zeros(len(chosen), np.uint64)
-    for step in range(int((stop[chosen] - chosen).max()) if len(chosen) else 0):
-        on = np.flatnonzero(chosen + step < stop[chosen])
-        on = on[words[chosen[on] + step] > 0]
-        key[on] = (key[on] ^ mixed[chosen[on] + step]) * np.uint64(0xD6E8FEB86659FD93)
+    key = np.zeros(len(places), np.uint64)
+    for step in range(int((stop[places] - places).max()) if len(places) else 0):
+        on = np.flatnonzero(places + step < stop[places])
+        key[on] = (key[on] ^ mixed[places[on] + step]) * np.uint64(0xD6E8FEB86659FD93)
         key[on] ^= key[on] >> np.uint64(29)
-    return chosen, key
+    return places, key
 
 
 def _extend(own: np.ndarray, other: np.ndarray, places: np.ndarray, others: np.ndarray, same: bool) -> list[tuple[int, int]]:
@@ -117,13 +106,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, begins, firsts, words = cut_pieces(batch.column(1))
-            hashes = piece_hashes(data, begins)
-            chosen, keys = winnow(hashes, words, firsts, min_words)
-            cuts = np.searchsorted(chosen, firsts)
+            full = words > 0
+            hashes, firsts = piece_hashes(data, begins)[full], np.concatenate([[0], np.cumsum(full)])[firsts]
+            places, keys = fingerprints(hashes, words[full], firsts, min_words)
+            cuts = np.searchsorted(places, firsts)
             of = np.repeat(firsts[:-1], np.diff(cuts))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer((8 * firsts).astype(np.int32)), pa.py_buffer(hashes)]),
-                pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(chosen - of, pa.int32())),
+                pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(places - of, pa.int32())),
                 pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(keys.view(np.int64)))], names=piece_type.names)
 
     source.mapInArrow(fingerprint, piece_type).write.parquet(f"{path}/pieces")
@@ -164,8 +154,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 kept = []
                 for i, spans in enumerate(runs.take(pa.array(hit)).to_pylist()):
                     keep = np.ones(firsts[i + 1] - firsts[i], bool)
+                    edges = [0, *np.flatnonzero(words[firsts[i]:firsts[i + 1]])[1:], len(keep)]
                     for a, b in zip(spans[::2], spans[1::2], strict=True):
-                        keep[a:b] = False
+                        keep[edges[a]:edges[b]] = False
                     own = begins[firsts[i]:firsts[i + 1] + 1].tolist()
                     kept.append(b"".join(data[own[j]:own[j + 1]] for j in np.flatnonzero(keep)).decode())
                     removed[hit[i]] = words[firsts[i]:firsts[i + 1]][~keep].sum()

@@ -135,6 +135,26 @@ def test_repeated_passages_stay_once(spark):
     assert passage[:200] not in found[2].text and rows[1][1].split("\n")[1][:100] in found[2].text and len(found[5].text.split()) < 9
 
 
+def test_short_passages_are_found_in_any_surroundings(spark):
+    """Two sentences of 20 to 39 words in all, between other text; every other copy has a blank line between them."""
+    rng = random.Random(8)
+    rows, passages = [], []
+    for i in range(60):
+        n = rng.randint(20, 39)
+        words = [f"{rng.choice(WORDS)}{i}x{j}" for j in range(n)]
+        cut = rng.randint(3, n - 3)
+        first, second = " ".join(words[:cut]) + ".", " ".join(words[cut:]) + "."
+        passages.append((first, second))
+        for copy in range(2):
+            before, after = (f"Text {100 * i + copy} {side} {prose(1000 * i + 10 * copy + k, 7)}." for k, side in enumerate(("before", "after")))
+            rows.append((2 * i + copy, f"{before}\n{first}\n{chr(10) * (copy * i % 2)}{second}\n{after if i % 3 else ''}"))
+    found = {r.doc_id: r for r in line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i, (first, second) in enumerate(passages):
+        assert found[2 * i].text == rows[2 * i][1]
+        assert first not in found[2 * i + 1].text and second not in found[2 * i + 1].text
+        assert found[2 * i + 1].removed_words == len(f"{first} {second}".split())
+
+
 def test_quality_measures(docs):
     found = {r.doc_id: r for r in quality.apply_quality_rules(docs).collect()}
     assert len(found) == 10 and found[0].base_failed and not found[0].kept and found[9].kept
