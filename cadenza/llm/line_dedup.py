@@ -93,8 +93,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Runs of pieces with at least ``min_words`` words stay where they come first and go everywhere later, also
     within one text. Passages of ``min_words`` words, plus those of the pieces at their two ends, are always
     found; shorter ones never are, so that a stock phrase does not count. Null texts stay null, texts that repeat
-    nothing stay as they are, and a text that only repeats others becomes empty. Ids must tell documents apart:
-    rows with equal ids or a null id are left as they are.
+    nothing stay as they are, and a text that only repeats others becomes empty. No two rows may have
+    the same id. Rows with a null id are left as they are.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "line_dedup")

@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, data_dir) and works on all documents that the stage before it kept. Its result is
 written as Parquet and read again as the next stage's documents. All stages but the last return the columns of
-the documents table.
+the documents table and ``row``: the document's id with a number that no other row has. Stages decide and join by it,
+since ids can be missing or stand in several rows; it sorts as the ids do.
 """
 
 from __future__ import annotations
@@ -19,23 +20,36 @@ from cadenza.session import new_run_dir
 from cadenza.sources import read_table
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is not listed. The list is written first: its size then decides how it is joined."""
+def _with_row(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("row", F.struct("doc_id", F.monotonically_increasing_id().alias("number")))
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``row``. New numbers are written first, as they could differ when computed again."""
+    if "row" in docs.columns:
+        return docs
+    path = new_run_dir(docs.sparkSession, "numbered_documents")
+    _with_row(docs).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """The documents whose ``row`` is not listed. The list is written first: its size then decides how it is joined."""
     path = new_run_dir(docs.sparkSession, "dropped_documents")
-    ids.select("doc_id").distinct().write.parquet(path)
-    return docs.join(docs.sparkSession.read.parquet(path), "doc_id", "left_anti").select(*docs.columns)
+    rows.select("row").distinct().write.parquet(path)
+    return docs.join(docs.sparkSession.read.parquet(path), "row", "left_anti").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops texts without letters and texts whose language the model is not sure of."""
-    model = train_language_model(docs)
-    found = predict_language(docs, model, keep=["doc_id"])
-    return _without(docs, found.where("not accepted"))
+    """Drops texts without letters and texts whose language the model is not sure of; numbers the rows."""
+    found = predict_language(docs, train_language_model(docs)).where("accepted").select(*docs.columns)
+    return found if "row" in docs.columns else _with_row(found)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cuts passages that an earlier document has; drops documents of which nothing is left."""
-    cut = remove_repeats(docs)
+    docs = _numbered(docs)
+    cut = remove_repeats(docs, id_col="row")
     changed = F.col("removed_words") > 0
     cut = cut.where(~changed | (F.length(F.trim("text")) > 0))
     if "n_chars" in docs.columns:
@@ -45,12 +59,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs, shingle_words=3, radius=3).where("doc_id != component_id"))
+    docs = _numbered(docs)
+    return _without(docs, near_duplicates(docs, shingle_words=3, radius=3, id_col="row").where("row != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that contain an item of the benchmark table."""
-    return _without(docs, find_contained(docs, read_table(spark, data_dir, "benchmark")))
+    docs = _numbered(docs)
+    return _without(docs, find_contained(docs, read_table(spark, data_dir, "benchmark"), id_col="row"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cadenza.llm import (contamination, jobs, language, line_dedup, packing, quality, simhash, token_counts, token_files, tokens,
                          toxicity, warc)
 from cadenza.llm.components import connected_components
@@ -155,6 +156,22 @@ def test_short_passages_are_found_in_any_surroundings(spark):
         assert found[2 * i + 1].removed_words == len(f"{first} {second}".split())
 
 
+def test_pipeline_tells_rows_without_own_ids_apart(spark, tmp_path):
+    item, passage = prose(90, 30), prose(91, 40)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def texts(stage, rows):
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(3)
+        return sorted(r.text for r in stage(spark, docs, str(tmp_path)).collect())
+
+    a, b, c = prose(92, 80), prose(93, 80), prose(94, 80)
+    assert texts(corpus_pipeline.keep_one_of_near_duplicates, [(None, a, "en"), (None, a, "en"), (5, b, "en"), (5, b, "en"), (6, c, "en")]) == sorted([a, b, c])
+    assert texts(corpus_pipeline.drop_benchmark_leaks, [(None, f"{a} {item}", "en"), (None, b, "en"), (5, f"{b} {item}", "en"), (5, c, "en")]) == sorted([b, c])
+    assert texts(corpus_pipeline.keep_known_languages, [(None, "12 34", "en"), (None, a, "en"), (5, "--- 5", "en"), (5, b, "en")]) == sorted([a, b])
+    found = texts(corpus_pipeline.cut_repeated_passages, [(None, f"{a}\n{passage}", "en"), (5, f"{passage}\n{b}", "en"), (5, c, "en"), (None, passage, "en")])
+    assert c in found and sum(passage in t for t in found) == 1
+
+
 def test_quality_measures(docs):
     found = {r.doc_id: r for r in quality.apply_quality_rules(docs).collect()}
     assert len(found) == 10 and found[0].base_failed and not found[0].kept and found[9].kept
