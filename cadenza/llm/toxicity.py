@@ -2,7 +2,8 @@
 
 A word enters as its own embedding and the mean embedding of its character n-grams. Two gated recurrent layers read
 a window of words forwards and backwards; attention pools their states into one logit. A text's score comes from its
-highest window, over all overlapping windows.
+highest window. Windows of 32 words start at every 16th word: each run of up to 17 words lies whole in one, a longer
+one may not.
 """
 
 from __future__ import annotations
