@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cadenza.llm import contamination, language, line_dedup, packing, quality, simhash, token_counts, token_files, toxicity, warc
+from cadenza.llm import alignment, byte_dedup, contamination, language, lexical_search, line_dedup, packing, quality, simhash, token_counts, token_files, toxicity, warc
 from cadenza.session import new_run_dir
 from cadenza.sources import read_table
 
@@ -75,3 +75,20 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.train_toxicity_model(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
     found = toxicity.score_toxicity(docs, model, keep=["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level tokenizer and a SentencePiece model cut every document, and which of their tokens go together."""
+    found = alignment.align_tokenizers(read_table(spark, data_dir, "documents"), digest=True)
+    return found.withColumnRenamed("groups", "groups_sha256").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def rank_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return lexical_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def remove_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 100 bytes that start earlier too."""
+    found = byte_dedup.remove_repeated_bytes(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
