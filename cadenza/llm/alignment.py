@@ -33,6 +33,7 @@ from cadenza.session import new_run_dir
 
 DOC_BITS = ID_BITS = 20
 MERGED_AT_ONCE = 64
+SLICE_BYTES = 2 << 20
 
 
 def read_pieces(path: str | None = None) -> bytes:
@@ -45,7 +46,7 @@ class PieceEncoder(TokenEncoder):
     """SentencePiece ids of whole texts. Words are encoded once and remembered, as no piece joins two words; texts
     with spaces side by side, or at an end, are encoded whole."""
 
-    def __init__(self, model: bytes, max_words: int = 300_000):
+    def __init__(self, model: bytes, max_words: int = 150_000):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         self.by_word = not any("▁" in piece.lstrip("▁") for piece in self.pieces)
@@ -223,7 +224,7 @@ def align_tokenizers(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         run = TaskContext.get().partitionId() << 32
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             for start in range(0, batch.num_rows, 1 << DOC_BITS):
                 piece = batch.slice(start, 1 << DOC_BITS)
                 n = piece.num_rows

@@ -72,7 +72,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where("toxic is not null")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    model = toxicity.train_toxicity_model(docs.where(~held_out).join(labels.where(~held_out), "doc_id"))
+    model = toxicity.train_toxicity_model(docs.where(~held_out), labels.where(~held_out))
     found = toxicity.score_toxicity(docs, model, keep=["doc_id"])
     return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 

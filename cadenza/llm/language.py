@@ -65,21 +65,22 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def sample_windows(labelled: DataFrame, text_col: str, label_col: str, sample_rows: int, max_languages: int,
+def sample_windows(labelled: DataFrame, text_col: str, label_col: str, sample_rows: int, least_rows: int,
                    seed: int) -> tuple[list[str], list[str]]:
-    """Word windows of about ``sample_rows`` labelled texts, equally many for each language.
+    """Word windows of about ``sample_rows`` labelled texts, equally many for each language but at least ``least_rows``.
 
-    Each text gives up to three windows of 3 to 60 words from anywhere in it, so that what reaches the driver
-    is bounded whatever the length of the texts.
+    Each text gives up to three windows of 3 to 60 words from anywhere in it, and words are cut to 200 characters, so
+    that what reaches the driver is bounded whatever the length of the texts.
     """
     rows = labelled.where(F.col(label_col).isNotNull() & F.col(text_col).isNotNull())
-    counts = {r[0]: r[1] for r in rows.groupBy(label_col).count().orderBy(F.desc("count"), label_col).limit(max_languages).collect()}
+    counts = {r[0]: r[1] for r in rows.groupBy(label_col).count().collect()}
     if not counts:
         return [], []
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, sample_rows / len(counts) / n)])
+    each = max(least_rows, sample_rows / len(counts))
+    shares = labelled.sparkSession.createDataFrame([(lang, each / n) for lang, n in counts.items()], "label string, share double")
     key = F.xxhash64(*[c for c in labelled.columns if c not in (text_col, label_col)])
-    picked = rows.withColumn("draw", uniform(seed, key)).where(F.col("draw") < share[F.col(label_col)])
-    picked = picked.select(F.col(label_col).alias("label"), F.col(text_col).alias("text"))
+    picked = rows.select(F.col(label_col).alias("label"), F.col(text_col).alias("text"), uniform(seed, key).alias("draw"))
+    picked = picked.join(F.broadcast(shares), "label").where("draw < share").select("label", "text")
 
     def cut(batches):
         for batch in batches:
@@ -94,21 +95,21 @@ def sample_windows(labelled: DataFrame, text_col: str, label_col: str, sample_ro
                         labels.append(label)
             yield pa.RecordBatch.from_arrays([pa.array(labels, pa.string()), pa.array(windows, pa.string())], names=["label", "text"])
 
-    found = picked.mapInArrow(cut, "label string, text string").limit(6 * sample_rows).toPandas()
+    found = picked.mapInArrow(cut, "label string, text string").toPandas()
     found = found.sort_values(["label", "text"])
     return found["label"].tolist(), found["text"].tolist()
 
 
 def train_language_model(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", sample_rows: int = 6000,
-                         max_languages: int = 200, n_buckets: int = 1 << 16, dim: int = 16, epochs: int = 4,
+                         least_rows: int = 30, n_buckets: int = 1 << 16, dim: int = 16, epochs: int = 4,
                          learning_rate: float = 0.1, right_share: float = 0.98, seed: int = 7) -> LanguageModel:
-    """Trains on a bounded sample (``sample_windows``) by stochastic gradient descent.
+    """Trains on a bounded sample of every label's texts (``sample_windows``) by stochastic gradient descent.
 
     A fifth of the sample is held back: it sets the temperature of the probabilities, and the confidence (at
     least 0.4) from which ``right_share`` of the accepted predictions are right. Rows without text or label are
     left out; without any labelled row the model knows no language.
     """
-    labels, texts = sample_windows(labelled, text_col, label_col, sample_rows, max_languages, seed)
+    labels, texts = sample_windows(labelled, text_col, label_col, sample_rows, least_rows, seed)
     languages = sorted(set(labels))
     if not languages:
         return LanguageModel([], np.zeros((n_buckets, 1), np.float32), np.zeros(1, np.float32), 1.0, 0.0)
@@ -201,4 +202,4 @@ def predict_language(docs: DataFrame, model: LanguageModel, text_col: str = "tex
 
         return score
 
-    return append_columns(docs, text_col, fields, start, keep)
+    return append_columns(docs, text_col, fields, start, keep, 2 << 20)

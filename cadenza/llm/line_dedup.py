@@ -1,8 +1,9 @@
 """Removing passages that repeat within and across documents.
 
 Texts are cut into lines, and lines into sentences, so that a passage pasted into a longer line is found too. Each
-piece and what follows it, up to ``min_words`` words, make a fingerprint: two texts that share a run of so many words
-share the fingerprint of its first piece. Each fingerprint's first place (by document id, then position) is the one
+piece and what follows it, up to ``min_words`` words, make a window, and each window selects the smallest hash among its
+pieces. Equal windows select equal pieces, so only windows whose selected piece stands in two places or more can repeat.
+These are compared by the hash of all their pieces. The first place of a window (by document id, then position) is the one
 that stays. Later places are matched with it, and the match is extended both ways over equal pieces. Blank lines do
 not count as pieces here; they go with the piece before them.
 """
@@ -55,19 +56,22 @@ def piece_hashes(data: bytes, begins: np.ndarray) -> np.ndarray:
     return np.fromiter((digest(data[a:b].strip()) for a, b in zip(at, at[1:], strict=False)), np.uint64, max(len(at) - 1, 0))
 
 
-def fingerprints(hashes: np.ndarray, words: np.ndarray, firsts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pieces from which a text has ``min_words`` words or more, and the fingerprint of each. All pieces have words."""
+def select_pieces(hashes: np.ndarray, words: np.ndarray, firsts: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces from which a text has ``min_words`` words or more: each window's first piece, its hash, and the piece
+    it selects (the first of equal ones). All pieces have words."""
     before = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
     stop = np.searchsorted(before, before[:-1] + min_words)
     places = np.flatnonzero(stop <= np.repeat(firsts[1:], np.diff(firsts)))
     mixed = hashes * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(31)
-    key = np.zeros(len(places), np.uint64)
+    key, chosen = np.zeros(len(places), np.uint64), places.copy()
     for step in range(int((stop[places] - places).max()) if len(places) else 0):
         on = np.flatnonzero(places + step < stop[places])
         key[on] = (key[on] ^ mixed[places[on] + step]) * np.uint64(0xD6E8FEB86659FD93)
         key[on] ^= key[on] >> np.uint64(29)
-    return places, key
+        less = on[mixed[places[on] + step] < mixed[chosen[on]]]
+        chosen[less] = places[less] + step
+    return places, key, chosen
 
 
 def _extend(own: np.ndarray, other: np.ndarray, places: np.ndarray, others: np.ndarray, same: bool) -> list[tuple[int, int]]:
@@ -93,32 +97,36 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Runs of pieces with at least ``min_words`` words stay where they come first and go everywhere later, also
     within one text. Passages of ``min_words`` words, plus those of the pieces at their two ends, are always
     found; shorter ones never are, so that a stock phrase does not count. Null texts stay null, texts that repeat
-    nothing stay as they are, and a text that only repeats others becomes empty. No two rows may have
-    the same id. Rows with a null id are left as they are.
+    nothing stay as they are, and a text that only repeats others becomes empty. Rows with a null id, or with one that
+    other rows have too, are left as they are and not compared. An own column ``removed_words`` is replaced.
     """
     spark = docs.sparkSession
     path = new_run_dir(spark, "line_dedup")
     source = docs.select(docs[id_col].alias("doc"), docs[text_col].cast("string").alias("text")).where("doc is not null")
     kind = docs.schema[id_col].dataType
     piece_type = T.StructType([T.StructField("doc", kind), T.StructField("pieces", T.BinaryType()), T.StructField("places", T.ArrayType(T.IntegerType())),
-                               T.StructField("keys", T.ArrayType(T.LongType()))])
+                               T.StructField("keys", T.ArrayType(T.LongType())), T.StructField("chosen", T.ArrayType(T.IntegerType())), T.StructField("grams", T.ArrayType(T.LongType()))])
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, begins, firsts, words = cut_pieces(batch.column(1))
             full = words > 0
             hashes, firsts = piece_hashes(data, begins)[full], np.concatenate([[0], np.cumsum(full)])[firsts]
-            places, keys = fingerprints(hashes, words[full], firsts, min_words)
+            places, keys, chosen = select_pieces(hashes, words[full], firsts, min_words)
             cuts = np.searchsorted(places, firsts)
             of = np.repeat(firsts[:-1], np.diff(cuts))
             yield pa.RecordBatch.from_arrays([
                 batch.column(0), pa.Array.from_buffers(pa.binary(), batch.num_rows, [None, pa.py_buffer((8 * firsts).astype(np.int32)), pa.py_buffer(hashes)]),
-                pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(places - of, pa.int32())),
-                pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(keys.view(np.int64)))], names=piece_type.names)
+                *(pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), values) for values in (
+                    pa.array(places - of, pa.int32()), pa.array(keys.view(np.int64)), pa.array(chosen - of, pa.int32()), pa.array(hashes[chosen].view(np.int64))))], names=piece_type.names)
 
     source.mapInArrow(fingerprint, piece_type).write.parquet(f"{path}/pieces")
     pieces = spark.read.parquet(f"{path}/pieces")
-    marks = pieces.select("doc", F.explode(F.arrays_zip("places", "keys")).alias("m")).select("doc", F.col("m.places").alias("place"), F.col("m.keys").alias("key"))
+    pieces = pieces.join(pieces.groupBy("doc").count().where("count > 1"), "doc", "left_anti")
+    marks = pieces.select("doc", F.explode(F.arrays_zip("places", "keys", "chosen", "grams")).alias("m")).select("doc", F.col("m.places").alias("place"), F.col("m.keys").alias("key"), "m.chosen", F.col("m.grams").alias("gram"))
+    spot = F.struct("doc", "chosen")
+    repeated = marks.groupBy("gram").agg(F.min(spot).alias("one"), F.max(spot).alias("other")).where("one != other").select("gram")
+    marks = marks.select("doc", "place", "key", "gram").join(repeated, "gram", "left_semi").drop("gram")
     # Written first, so that the join reads two shuffles and the places of a very common passage can be split.
     first = marks.groupBy("key").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
     first.select("key", "first").write.parquet(f"{path}/first")
@@ -139,7 +147,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     runs = pairs.select("doc", "other", "matches", "pieces", "other_pieces").mapInArrow(extend, run_type)
     runs.groupBy("doc").agg(F.flatten(F.collect_list("runs")).alias("runs")).write.parquet(f"{path}/runs")
-    runs = spark.read.parquet(f"{path}/runs").withColumnRenamed("doc", "repeat_doc").withColumnRenamed("runs", "repeat_runs")
+    runs = spark.read.parquet(f"{path}/runs").toDF("repeat_doc", "repeat_runs")
     names = [c for c in docs.columns if c != "removed_words"]
     joined = docs.select(*names).join(runs, docs[id_col] == runs["repeat_doc"], "left").drop("repeat_doc")
     out_type = T.StructType([*(docs.schema[c] for c in names), T.StructField("removed_words", T.LongType())])

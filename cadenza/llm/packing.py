@@ -86,13 +86,15 @@ def cut_places(ids: np.ndarray, ends: np.ndarray, sentence_end: np.ndarray, line
 
 
 def pack_documents(docs: DataFrame, length: int = 1024, id_col: str = "doc_id", text_col: str = "text",
-                   tokenizer: str | None = None, end_id: int = 0, unpadded: tuple[int, ...] | None = None) -> DataFrame:
+                   tokenizer: str | None = None, end_id: int = 0, unpadded: tuple[int, ...] | None = None,
+                   block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """One row for each piece of a document in a sequence of at most ``length`` tokens.
 
     A document's tokens are its text's ids and ``end_id``; null and empty texts have only ``end_id``. Each token
     lies in one piece. Columns: the id, ``start`` (the document's tokens before the piece), ``length``,
     ``doc_tokens``, ``sequence_id``, ``offset`` (in the sequence) and ``token_ids`` (little-endian 32-bit ids).
-    ``unpadded`` are sequence lengths that need no padding, by default the powers of two.
+    ``unpadded`` are sequence lengths that need no padding, by default the powers of two. Texts are tokenised
+    ``block_bytes`` at a time: fewer need less memory.
     Rows with equal or null ids are packed like any others; an empty table gives no rows. Documents are never
     shuffled: each task packs its own rows, and at most one sequence of a task is cut short.
     """
@@ -144,7 +146,7 @@ def pack_documents(docs: DataFrame, length: int = 1024, id_col: str = "doc_id",
             open_ends, open_sizes = open_ends[left:] - stop, open_sizes[left:]
             open_starts = open_starts[: len(open_ends)]
 
-        for part in slices(batches, "text", BLOCK_BYTES):
+        for part in slices(batches, "text", block_bytes):
             ids, offsets = tokens.encode(part.column(1), end_id)
             open_ends = np.concatenate([open_ends, offsets[1:] + len(open_ids)])
             open_ids = np.concatenate([open_ids, ids])

@@ -8,6 +8,7 @@ one may not.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cadenza.functions.hashing import uniform
-from cadenza.llm.arrow_text import append_columns, hash_strings, split_words
+from cadenza.llm.arrow_text import Words, append_columns, hash_strings, slices, split_words
 from cadenza.llm.contamination import PUNCTUATION
 from cadenza.llm.language import ngram_buckets, sum_runs
+from cadenza.session import new_run_dir
 
 WINDOW, STRIDE, HIDDEN, WORD_DIM, CHAR_DIM = 32, 16, 12, 6, 12
 BUCKETS = 1 << 15
-NGRAMS = (3, 4, 5)
+NGRAMS = (4, 6, 8)
 
 
 @dataclass
@@ -131,36 +133,104 @@ def _gradients(weights: dict[str, np.ndarray], x: np.ndarray, windows: np.ndarra
     return grad, d_x[:-1]
 
 
-def sample_texts(labelled: DataFrame, text_col: str, label_col: str, sample_rows: int, chunk_words: int, seed: int) -> tuple[np.ndarray, list[str]]:
-    """Labels and chunks of at most ``chunk_words`` words, from anywhere in about ``sample_rows`` texts of each label."""
-    rows = labelled.where(F.col(label_col).isin(0, 1) & F.col(text_col).isNotNull()).select(F.col(label_col).cast("int").alias("label"), F.col(text_col).alias("text"),
-                                                                                           uniform(seed, *[c for c in labelled.columns if c != text_col]).alias("draw"))
-    counts = {r[0]: r[1] for r in rows.groupBy("label").count().collect()}
+def sample_texts(docs: DataFrame, labels: DataFrame | None, id_col: str, text_col: str, label_col: str, sample_rows: int, seed: int) -> DataFrame:
+    """``label``, ``held`` (a fifth, kept back from training) and the whole ``text`` of about ``sample_rows`` rows of each label.
+
+    The sample is drawn from the labels alone, so that only its own texts are fetched; it is small enough to broadcast."""
+    labelled = docs if labels is None else labels
+    rows = labelled.where(F.col(label_col).isin(0, 1))
+    counts = {r[0]: r[1] for r in rows.groupBy(F.col(label_col).cast("int")).count().collect()}
     wanted = F.lit(False)
+    draw = uniform(seed, *([c for c in docs.columns if c != text_col] if labels is None else [id_col]))
     for label, n in counts.items():
-        wanted = wanted | ((F.col("label") == label) & (F.col("draw") < sample_rows / n))
-
-    def cut(batches):
-        for batch in batches:
-            chunks = []
-            for text in batch["text"].to_pylist():
-                words = text.split()
-                start = int(np.random.default_rng([seed, len(text)]).integers(0, max(1, len(words) - chunk_words + 1)))
-                chunks.append(" ".join(w[:100] for w in words[start:start + chunk_words]))
-            yield pa.RecordBatch.from_arrays([batch["label"], pa.array(chunks, pa.string())], names=["label", "text"])
-
-    found = rows.where(wanted).select("label", "text").mapInArrow(cut, "label int, text string").limit(3 * sample_rows).toPandas().sort_values(["label", "text"])
-    return found["label"].to_numpy(np.int64), found["text"].tolist()
-
-
-def train_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic", sample_rows: int = 2000, chunk_words: int = 600,
-                         epochs: int = 3, rate: float = 0.05, min_texts: int = 6, seed: int = 11) -> ToxicityModel:
-    """Trains on windows of a bounded sample (``sample_texts``).
-
-    Labels are of whole texts, while a toxic text has mostly harmless windows. The windows to learn from are
-    therefore those with the n-gram that speaks most for toxicity (by its share of toxic against other texts);
-    harmless texts give such windows too, and others at random. A fifth of the texts is held back to set ``shift``
-    so that a score of 0.7 lies between both kinds. Without texts of both labels, every score is near zero.
+        wanted = wanted | ((F.col(label_col) == label) & (draw < sample_rows / n))
+    picked = rows.where(wanted).withColumn("held", F.pmod(F.floor(draw * 2**40), F.lit(5)) == 0).withColumn("label", F.col(label_col).cast("int"))
+    if labels is not None:
+        picked = docs.select(id_col, text_col).join(F.broadcast(picked.select(id_col, "label", "held")), id_col)
+    path = new_run_dir(docs.sparkSession, "toxicity_sample")
+    picked.where(F.col(text_col).isNotNull()).select("label", "held", F.col(text_col).alias("text")).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
+
+
+def _grams_by_text(words: Words, features: tuple) -> np.ndarray:
+    """``text * BUCKETS + bucket`` for every n-gram bucket that a text has."""
+    of_word, found = words.text_of_word(), []
+    used = np.unique(of_word * len(words.unique) + words.codes)
+    text, word = used // max(1, len(words.unique)), used % max(1, len(words.unique))
+    for grams, sizes in features[2]:
+        n = sizes[word]
+        ends = np.cumsum(n)
+        place = np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat((np.cumsum(sizes) - sizes)[word] - ends + n, n)
+        found.append(np.unique(np.repeat(text, n) * BUCKETS + grams[place].astype(np.int64)))
+    return np.unique(np.concatenate(found))
+
+
+def count_texts(sample: DataFrame) -> np.ndarray:
+    """For each bucket, the toxic and the other texts with one of its n-grams, and all texts with one of its words."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((3, BUCKETS), np.int64)
+        for batch in slices(batches, "text"):
+            words, label = split_words(batch["text"]), batch["label"].to_numpy()
+            features = _features(words.unique)
+            pairs = _grams_by_text(words, features)
+            for k in (0, 1):
+                total[k] += np.bincount(pairs[label[pairs // BUCKETS] == 1 - k] % BUCKETS, minlength=BUCKETS)
+            total[2] += np.bincount(np.unique(words.text_of_word() * BUCKETS + features[0][words.codes]) % BUCKETS, minlength=BUCKETS)
+        used = np.flatnonzero(total.any(0))
+        yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(t[used]) for t in total)], names=["bucket", "toxic", "other", "word"])
+
+    rows = sample.mapInArrow(count, "bucket long, toxic long, other long, word long").groupBy("bucket").agg(F.sum("toxic"), F.sum("other"), F.sum("word")).collect()
+    total = np.zeros((3, BUCKETS), np.int64)
+    for bucket, *n in rows:
+        total[:, bucket] = n
+    return total
+
+
+def telling_windows(sample: DataFrame, ratio: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Windows of whole texts: up to four of each with the n-grams that speak most for toxicity, and two others of harmless
+    texts. Gives their labels, how strongly each speaks, and their words, each cut to 100 characters."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words, label = split_words(batch["text"]), batch["label"].to_numpy()
+            evidence = np.full(len(words.unique) + 1, -9.0)
+            for grams, sizes in _features(words.unique)[2]:
+                np.maximum.at(evidence, np.repeat(np.arange(len(sizes)), sizes), ratio[grams])
+            windows, text = _windows(words.codes, words.starts, len(words.unique))
+            strength = evidence[windows].max(1)
+            rng = np.random.default_rng([seed, len(text), len(words.codes)])
+            found = []
+            for order, many in ((np.lexsort((-strength, text)), np.full(len(label), 4)), (np.lexsort((rng.random(len(text)), text)), 2 * (label == 0))):
+                rank = np.arange(len(order)) - np.searchsorted(text[order], text[order])
+                found.append(order[rank < many[text[order]]])
+            chosen = np.concatenate(found)
+            known = [w[:100] for w in words.unique.to_pylist()] + [""]
+            texts = [" ".join(known[c] for c in row).rstrip(" ") for row in windows[chosen].tolist()]
+            yield pa.RecordBatch.from_arrays([batch["label"].take(pa.array(text[chosen])), pa.array(strength[chosen]), pa.array(texts, pa.string())], names=["label", "strength", "text"])
+
+    found = sample.mapInArrow(choose, "label int, strength double, text string").toPandas().sort_values(["label", "strength", "text"])
+    return found["label"].to_numpy(np.int64), found["strength"].to_numpy(), found["text"].tolist()
+
+
+def place_limit(logits: np.ndarray, toxic: np.ndarray) -> float:
+    """The logit that best parts toxic texts from others, a false alarm costing as much as three misses."""
+    order = np.argsort(logits)
+    logits, toxic = logits[order], toxic[order]
+    missed, alarms = np.cumsum(toxic)[:-1] / toxic.sum(), 1 - np.cumsum(~toxic)[:-1] / (~toxic).sum()
+    gap = np.diff(logits)
+    best = np.lexsort((-gap, np.round(missed + 3 * alarms, 9)))[0]
+    return float(logits[best] + gap[best] / 2)
+
+
+def train_toxicity_model(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+                         sample_rows: int = 2000, epochs: int = 3, rate: float = 0.05, min_texts: int = 6, seed: int = 11) -> ToxicityModel:
+    """Trains on windows of a bounded sample of whole texts (``sample_texts``). Labels are a column of ``docs``, or a table of their own.
+
+    Labels are of whole texts, while a toxic text has mostly harmless windows. The windows to learn from are therefore
+    those with the n-gram that speaks most for toxicity (by its share of toxic against other texts); harmless texts give
+    such windows too, and others at random. ``shift`` is set on the whole texts held back, so that a score of 0.7 lies between both kinds.
+    Without texts of both labels, every score is near zero.
     """
     rng = np.random.default_rng(seed)
     size = 3 * HIDDEN
@@ -168,50 +238,33 @@ def train_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col:
     for way in "FB":
         weights |= {"in" + way: rng.normal(0, 0.5, (WORD_DIM + CHAR_DIM, size)), "loop" + way: rng.normal(0, 0.2, (HIDDEN, size)), "bias" + way: np.zeros(size)}
     weights = {k: v.astype(np.float32) for k, v in weights.items()}
-    labels, texts = sample_texts(labelled, text_col, label_col, sample_rows, chunk_words, seed)
-    if len(set(labels.tolist())) < 2:
+    sample = sample_texts(docs, labels, id_col, text_col, label_col, sample_rows, seed)
+    n = {r[0]: r[1] for r in sample.where("not held").groupBy("label").count().collect()}
+    if len(n) < 2:
         return ToxicityModel(weights, -10.0)
-    words = split_words(pa.array(texts, pa.string()))
+
+    toxic, other, with_word = count_texts(sample.where("not held"))
+    share = n[1] / (n[0] + n[1])
+    ratio = np.log((toxic + 4 * share) / share) - np.log((other + 4 * (1 - share)) / (1 - share))
+    labels_of, strength, texts = telling_windows(sample.where("not held"), ratio, seed)
+    use = np.flatnonzero((labels_of == 0) | (strength > 2))
+    labels_of = labels_of[use]
+    words = split_words(pa.array([texts[i] for i in use], pa.string()))
     features = _features(words.unique)
-    of_word = words.text_of_word()
-    held = rng.random(len(texts)) < 0.2
-
-    # How much each word speaks for toxicity: the strongest log ratio among its n-grams, over the texts to learn from.
-    evidence = np.full(len(words.unique), -9.0)
-    texts_with = {"word": np.bincount(np.unique(of_word * BUCKETS + features[0][words.codes]) % BUCKETS, minlength=BUCKETS), "char": np.zeros(BUCKETS)}
-    for found, sizes in features[2]:
-        owner = np.repeat(np.arange(len(sizes)), sizes)
-        start = np.cumsum(sizes) - sizes
-        use = ~held[of_word]
-        n = sizes[words.codes[use]]
-        ends = np.cumsum(n)
-        each = found[np.arange(int(ends[-1])) + np.repeat(start[words.codes[use]] - ends + n, n)].astype(np.int64)
-        pairs = np.unique(np.repeat(of_word[use], n) * BUCKETS + each)
-        toxic = np.bincount(pairs % BUCKETS, labels[pairs // BUCKETS], BUCKETS)
-        other = np.bincount(pairs % BUCKETS, 1 - labels[pairs // BUCKETS], BUCKETS)
-        texts_with["char"] += toxic + other
-        share = labels[~held].mean()
-        ratio = np.log((toxic + 4 * share) / share) - np.log((other + 4 * (1 - share)) / (1 - share))
-        np.maximum.at(evidence, owner, ratio[found])
-    windows, text = _windows(words.codes, words.starts, len(words.unique))
-    strength = np.append(evidence, -9.0)[windows].max(1)
-    order = np.lexsort((-strength, text))
-    rank = np.arange(len(order)) - np.searchsorted(text[order], text[order])
-    chosen = order[(rank < np.where(labels[text[order]] == 1, 4, 3)) | ((labels[text[order]] == 0) & (rng.random(len(order)) < 0.1))]
-    chosen = chosen[~held[text[chosen]] & ((labels[text[chosen]] == 0) | (strength[chosen] > 2))]
+    windows, _ = _windows(words.codes, words.starts, len(words.unique))
 
     squares = {k: np.full_like(v, 1e-6) for k, v in weights.items()}
-    for k, n in texts_with.items():
-        squares[k][n < min_texts] = np.inf  # what few texts have is not learned, and stays zero
+    for k, many in (("word", with_word), ("char", toxic + other)):
+        squares[k][many < min_texts] = np.inf  # what few texts have is not learned, and stays zero
     word_bucket, n_grams, grams = features
     starts = [np.cumsum(sizes) - sizes for _, sizes in grams]
     for _ in range(epochs):
-        for part in np.array_split(rng.permutation(chosen), len(chosen) // 64 + 1):
+        for part in np.array_split(rng.permutation(len(windows)), len(windows) // 64 + 1):
             used, local = np.unique(windows[part], return_inverse=True)
             own = used[used < len(words.unique)]
             picked = [(found[np.concatenate([np.arange(s, s + n) for s, n in zip(start[own], sizes[own], strict=True)]).astype(np.int64)] if len(own) else found[:0], sizes[own])
                       for (found, sizes), start in zip(grams, starts, strict=True)]
-            grad, d_x = _gradients(weights, _embed(weights, (word_bucket[own], n_grams[own], picked)), local.reshape(-1, WINDOW), labels[text[part]])
+            grad, d_x = _gradients(weights, _embed(weights, (word_bucket[own], n_grams[own], picked)), local.reshape(-1, WINDOW), labels_of[part])
             for k, g in grad.items():
                 squares[k] += g * g
                 weights[k] -= rate * g / np.sqrt(squares[k])
@@ -225,12 +278,11 @@ def train_toxicity_model(labelled: DataFrame, text_col: str = "text", label_col:
                 squares[k][changed] += total * total
                 weights[k][changed] -= rate * total / np.sqrt(squares[k][changed])
 
-    own = np.flatnonzero(held[text])
-    highest = np.full(len(texts), -np.inf)
-    np.maximum.at(highest, text[own], window_logits(weights, _embed(weights, features), windows[own]))
-    toxic, other = highest[held & (labels == 1)], highest[held & (labels == 0)]
-    middle = (np.quantile(toxic, 0.03) + np.quantile(other, 0.995)) / 2 if len(toxic) and len(other) else 0.0
-    return ToxicityModel(weights, float(np.log(0.7 / 0.3) - middle))
+    held = score_toxicity(sample.where("held"), ToxicityModel(weights), keep=["label"]).toPandas()
+    if held["label"].nunique() < 2:
+        held = score_toxicity(sample, ToxicityModel(weights), keep=["label"]).toPandas()
+    chance = np.clip(held["score"].to_numpy(), 1e-12, 1 - 1e-12)
+    return ToxicityModel(weights, float(np.log(0.7 / 0.3)) - place_limit(np.log(chance / (1 - chance)), held["label"].to_numpy() == 1))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:

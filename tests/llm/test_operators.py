@@ -156,6 +156,33 @@ def test_short_passages_are_found_in_any_surroundings(spark):
         assert found[2 * i + 1].removed_words == len(f"{first} {second}".split())
 
 
+def test_repeats_equal_a_search_through_all_windows(spark):
+    """Every window of pieces with 20 words or more that an earlier place has must be gone, and no piece may get lost."""
+    rng = random.Random(12)
+    stock = [" ".join(rng.choice(WORDS) + str(rng.randint(0, 30)) for _ in range(rng.randint(3, 12))) + "." for _ in range(60)]
+    texts = ["\n".join(rng.choice(stock) for _ in range(rng.randint(1, 12))) for _ in range(150)]
+    rows = [*enumerate(texts), (500, prose(1, 60)), (500, prose(2, 60)), (None, texts[3])]
+    found = line_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {r.text for r in found if r.doc_id in (500, None)} == {prose(1, 60), prose(2, 60), texts[3]}
+
+    def windows(text):
+        pieces = text.split("\n")
+        for i in range(len(pieces)):
+            stop = next((j for j in range(i + 1, len(pieces) + 1) if sum(len(p.split()) for p in pieces[i:j]) >= 20), None)
+            if stop:
+                yield i, stop, tuple(pieces[i:stop])
+
+    seen, kept = set(), {r.doc_id: r.text for r in found}
+    for i, text in enumerate(texts):
+        pieces = text.split("\n")
+        gone = {k for a, b, own in windows(text) if own in seen or seen.add(own) for k in range(a, b)}
+        left = [p for p in kept[i].split("\n") if p]
+        assert len(left) <= len(pieces) - len(gone)
+        if not gone:
+            assert kept[i] == text
+    assert {p for t in kept.values() for p in t.split("\n")} >= {p for t in texts for p in t.split("\n")}
+
+
 def test_pipeline_tells_rows_without_own_ids_apart(spark, tmp_path):
     item, passage = prose(90, 30), prose(91, 40)
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
@@ -172,6 +199,56 @@ def test_pipeline_tells_rows_without_own_ids_apart(spark, tmp_path):
     assert c in found and sum(passage in t for t in found) == 1
 
 
+def test_pipeline_keeps_own_columns_named_like_results(spark, tmp_path):
+    item, passage = prose(90, 30), prose(91, 40)
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    own = ["row", "score", "accepted", "repeat_runs", "lang_pred", "removed_words", "component_id", "doc", "column1"]
+    rows = [(1, prose(92, 80)), (2, prose(92, 80)), (3, f"{prose(94, 80)}\n{passage}"), (4, f"{passage}\n{prose(95, 80)}"), (5, f"{prose(96, 80)} {item}"), (6, "12 34"), (7, passage)]
+    docs = spark.createDataFrame([(i, t, "en", *[0] * len(own)) for i, t in rows], "doc_id long, text string, lang string, " + ", ".join(f"{c} int" for c in own)).repartition(2)
+    for number, (_, stage) in enumerate(corpus_pipeline.STAGES[:-1]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{number}")
+        docs = spark.read.parquet(f"{tmp_path}/{number}")
+    found = {r.doc_id: r for r in docs.collect()}
+    assert set(found) == {1, 3, 4} and passage in found[3].text and passage not in found[4].text
+    assert all(r[c] == 0 for r in found.values() for c in own)
+    assert {r.doc_id for r in corpus_pipeline.pack(spark, docs, str(tmp_path)).collect()} == {1, 3, 4}
+
+
+def test_every_language_is_learned(spark):
+    """250 made-up languages of one word each, the last with three texts among thousands."""
+    names = [f"l{i:03}" for i in range(250)]
+    rows = [(i, (chr(0x4E00 + k) * 4 + " ") * 8, names[k]) for i, k in enumerate([k for k in range(249) for _ in range(12)] + [249] * 3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train_language_model(docs, epochs=12, learning_rate=0.5)
+    found = language.predict_language(docs, model)
+    assert model.languages == names
+    assert found.where("lang = lang_pred").count() > 0.95 * len(rows) and found.where("lang = 'l249' and lang_pred = lang").count() == 3
+
+
+def test_toxicity_of_odd_texts_and_gradients(spark, docs):
+    model = toxicity.train_toxicity_model(docs.limit(0).withColumn("toxic", F.lit(1)))
+    found = toxicity.score_toxicity(docs, model, keep=["doc_id"]).collect()
+    assert len(found) == 10 and all(0 <= r.score <= 1 for r in found)
+    rng = np.random.default_rng(1)
+    size, inputs = 3 * toxicity.HIDDEN, toxicity.WORD_DIM + toxicity.CHAR_DIM
+    weights = {"attend": rng.normal(0, 1, 2 * toxicity.HIDDEN), "out": rng.normal(0, 1, 2 * toxicity.HIDDEN), "last": np.zeros(1)}
+    for way in "FB":
+        weights |= {"in" + way: rng.normal(0, 0.5, (inputs, size)), "loop" + way: rng.normal(0, 0.5, (toxicity.HIDDEN, size)), "bias" + way: np.zeros(size)}
+    x, label = rng.normal(0, 1, (6, inputs)).astype(np.float32), np.array([1, 0, 1])
+    windows = rng.integers(0, 7, (3, toxicity.WINDOW))
+
+    def loss(w):
+        logit = toxicity.window_logits(w, x, windows).astype(np.float64)
+        return (np.log1p(np.exp(logit)) - label * logit).mean()
+
+    grad, _ = toxicity._gradients(weights, x, windows, label)
+    for name in weights:
+        step = rng.normal(0, 1, weights[name].shape)
+        step *= 0.01 / np.linalg.norm(step)
+        slope = (loss(weights | {name: weights[name] + step}) - loss(weights | {name: weights[name] - step})) / 2
+        assert slope == pytest.approx((grad[name] * step).sum(), abs=2e-5)
+
+
 def test_quality_measures(docs):
     found = {r.doc_id: r for r in quality.apply_quality_rules(docs).collect()}
     assert len(found) == 10 and found[0].base_failed and not found[0].kept and found[9].kept
