@@ -100,7 +100,7 @@ def score_pairs(model: FactorModel, df: DataFrame) -> DataFrame:
 
 def recommend(model: FactorModel, k: int = 500, users: DataFrame | None = None, ties: str = "track_id") -> DataFrame:
     """(user_id, rank, track_id, score): each user's ``k`` highest-scoring tracks, ranked by descending
-    score. Equal scores are ordered by track id, or by track index with ``ties="index"``, before the cut at
+    score (single precision). Equal scores are ordered by track id, or by track index with ``ties="index"``, before the cut at
     ``k``. With ``users`` (a table of user_id), only those users are scored.
     """
     known = model.users if users is None else model.users.join(
@@ -109,7 +109,7 @@ def recommend(model: FactorModel, k: int = 500, users: DataFrame | None = None,
         "id", F.col("features").alias("vec"))
     tracks = model.als.itemFactors.withColumnRenamed("id", "idx").join(model.tracks, "idx")
     item = "id" if ties == "track_id" else "idx"
-    found = top_k(queries, tracks.select(F.col(item).alias("id"), F.col("features").alias("vec")), k)
+    found = top_k(queries, tracks.select(F.col(item).alias("id"), F.col("features").alias("vec")), k, single=True)
     if item == "idx":
         found = found.join(tracks.select(F.col("idx").alias("item_id"), "id"), "item_id").drop("item_id").withColumnRenamed("id", "item_id")
     return found.select(F.col("query_id").alias("user_id"), "rank", F.col("item_id").alias("track_id"),
