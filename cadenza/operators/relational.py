@@ -45,10 +45,6 @@ def count_rows(df: DataFrame, alias: str = "n_rows") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(alias))
 
 
-def count_distinct_values(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
-    return df.agg(F.count_distinct(column).alias(alias or f"n_{column}"))
-
-
 def union_all(*dfs: DataFrame) -> DataFrame:
     """Bag union by column name."""
     out = dfs[0]

@@ -141,8 +141,8 @@ SELECT * FROM tracks t WHERE NOT EXISTS
 
 def bucket_catalog_by_artist(spark: SparkSession, data_dir: str, n_buckets: int = 8,
                              track_id: str | None = None, out_dir: str | None = None) -> DataFrame:
-    """Saves artists, tracks and artist_terms bucketed and sorted by artist_id into ``n_buckets`` buckets,
-    then runs the three-way artist lookup on the bucketed tables.
+    """Saves artists, tracks and artist_terms bucketed and sorted by artist_id into ``n_buckets`` buckets, with
+    Bloom filters for lookups of single artists and tracks, then runs the three-way artist lookup on the bucketed tables.
 
     Raises if joining the bucketed tables on artist_id would still move data (checked with broadcasts
     ruled out, so the check holds at any table size). Buckets should be sized so one
@@ -154,7 +154,7 @@ def bucket_catalog_by_artist(spark: SparkSession, data_dir: str, n_buckets: int
     names = {}
     for name, df in (("artists", artists), ("tracks", tracks), ("artist_terms", artist_terms)):
         names[name] = f"{name}_by_artist_{suffix}"
-        write_bucketed(df, names[name], "artist_id", n_buckets, f"{root}/{name}")
+        write_bucketed(df, names[name], "artist_id", n_buckets, f"{root}/{name}", lookups=tuple({"artist_id", "track_id"} & set(df.columns)))
     b_artists, b_tracks, b_terms = (spark.table(names[n]) for n in ("artists", "tracks", "artist_terms"))
     track_id = track_id if track_id is not None else first_track_id(b_tracks)
     if join_moves_data(b_tracks, b_artists, "artist_id") or join_moves_data(b_tracks, b_terms, "artist_id"):

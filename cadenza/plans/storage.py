@@ -159,8 +159,3 @@ def people_layouts(spark: SparkSession, data_dir: str, root: str | None = None)
         "parquet_repartitioned": lambda: spark.read.parquet(f"{root}/repartitioned"),
         "parquet_partitioned": lambda: read_partitioned(spark, f"{root}/partitioned", PEOPLE_DDL),
     }
-
-
-def rows_read_for_name(df: DataFrame, last_name: str) -> int:
-    """Rows with ``last_name`` (used with the sorted layout to check the filter reaches the scan)."""
-    return df.where(F.col("last_name") == last_name).count()
