@@ -126,10 +126,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pieces = pieces.join(spark.read.parquet(f"{path}/shared_ids"), "doc", "left_anti")
     marks = pieces.select("doc", F.explode(F.arrays_zip("places", "keys", "chosen", "grams")).alias("m")).select("doc", F.col("m.places").alias("place"), F.col("m.keys").alias("key"), "m.chosen", F.col("m.grams").alias("gram"))
     spot = F.struct("doc", "chosen")
-    repeated = marks.groupBy("gram").agg(F.min(spot).alias("one"), F.max(spot).alias("other")).where("one != other").select("gram")
+    marks.groupBy("gram").agg(F.min(spot).alias("one"), F.max(spot).alias("other")).where("one != other").select("gram").write.parquet(f"{path}/grams")
+    repeated = spark.read.parquet(f"{path}/grams")
     marks.select("doc", "place", "key", "gram").join(repeated, "gram", "left_semi").drop("gram").write.parquet(f"{path}/marks")
     marks = spark.read.parquet(f"{path}/marks")
-    # Written first, so that the join reads two shuffles and the places of a very common passage can be split.
+    # As with the repeated pieces: written first, so that the join reads two shuffles and the places of a very common
+    # passage can be split.
     first = marks.groupBy("key").agg(F.min(F.struct("doc", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
     first.select("key", "first").write.parquet(f"{path}/first")
     first = spark.read.parquet(f"{path}/first")
