@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -156,6 +157,35 @@ def test_short_passages_are_found_in_any_surroundings(spark):
         assert found[2 * i + 1].removed_words == len(f"{first} {second}".split())
 
 
+def test_fingerprints_by_hand():
+    texts = [None, "", "One", "one TWO", "a b c", *(prose(i, 40).upper() for i in range(20)), "É é  x\ty\x0bz é É x"]
+    found = simhash.fingerprints(pa.array(texts, pa.string()), 3)
+    for text, fingerprint in zip(texts, found.tolist(), strict=True):
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 3]), 42) for i in range(max(1, len(words) - 2))] if words else []
+        assert fingerprint == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+
+
+def test_leaked_items_equal_a_comparison_of_all_pairs(spark):
+    items = [(i, prose(500 + i, 12 + i)) for i in range(20)] + [(90, None), (91, "short item"), (92, "...")]
+    rows = []
+    for i in range(120):
+        words = prose(i, 150).split()
+        if i % 2:
+            own = items[i % 20][1].split()
+            words[40:40] = own[: len(own) * (5 + i % 6) // 10]
+        rows.append((i, " ".join(words)))
+
+    def shingles(text):
+        words = [w.strip(".").lower() for w in (text or "").split()]
+        words = [w for w in words if w]
+        return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
+
+    expected = {(d, i) for d, text in rows for i, item in items if (own := shingles(item)) and len(own & shingles(text)) >= 0.8 * len(own)}
+    found = contamination.find_contained(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert expected and {(r.doc_id, r.item_id) for r in found.collect()} == expected
+
+
 def test_repeats_equal_a_search_through_all_windows(spark):
     """Every window of pieces with 20 words or more that an earlier place has must be gone, and no piece may get lost."""
     rng = random.Random(12)
