@@ -40,7 +40,19 @@ def test_recommended_tracks_are_the_best_by_stored_score(spark, folder):
         assert all(score == pytest.approx(float(np.array(user.features, np.float64) @ tracks[t]), abs=1e-6) for t, score in own)
 
 
-def test_count_strategies_are_compared_on_their_own_truth(spark, folder):
-    found = {r.strategy: r for r in jobs.evaluate_count_strategies(spark, folder).collect()}
-    assert {s: r.n_users for s, r in found.items()} == {"none": 60, "log": 60, "drop": 1}  # the stranger is in no model
-    assert found["none"].map > 0.4 and found["log"].map > 0.3  # random order gives about 0.15
+def test_count_strategies_are_compared_on_their_own_truth(spark, folder, tmp_path):
+    found = {r.strategy: r for r in jobs.evaluate_count_strategies(spark, folder, out_dir=str(tmp_path)).collect()}
+    held_out = spark.read.parquet(f"{folder}/cf_validation.parquet").collect()
+    for strategy, least in (("none", 1), ("log", 1), ("drop", 2)):
+        factors = rec.factor_table(rec.FactorModel.load(spark, f"{tmp_path}/{strategy}")).collect()
+        users, tracks = ({r.id: np.array(r.features, np.float64) for r in factors if r.kind == kind} for kind in ("user", "track"))
+        truth = {}
+        for r in held_out:
+            if r["count"] >= least and r.user_id in users and r.track_id in tracks:
+                truth.setdefault(r.user_id, set()).add(r.track_id)
+        precision = []
+        for user, own in truth.items():
+            ranks = [i for i, t in enumerate(sorted(tracks, key=lambda t: -(users[user] @ tracks[t])), 1) if t in own]
+            precision.append(sum(hits / rank for hits, rank in enumerate(ranks, 1)) / len(own))
+        assert found[strategy].n_users == len(truth) == (1 if strategy == "drop" else 60)
+        assert found[strategy].map == pytest.approx(np.mean(precision), abs=1e-3)
