@@ -3,14 +3,20 @@ their precision / recall / F1 metrics."""
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IndexToString, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cadenza.operators.features import complete_rows
+
 # Hyper-parameter grid searched by default.
 ELASTIC_NET_GRID = [0.01, 0.1, 0.2, 0.5, 0.8]
 REG_PARAM_GRID = [0.001, 0.01, 0.05, 0.1, 0.5]
@@ -68,6 +74,24 @@ def predict_all(model: PipelineModel, rows: DataFrame, label: str = "genre") ->
             .withColumn("known_label", F.coalesce(known, F.lit(False))))
 
 
+def complete_labels(model: PipelineModel, rows: DataFrame, columns: list[str], label: str = "genre",
+                    key: str = "track_id") -> DataFrame:
+    """(key, label, source, probability): labels that rows have stay ('given'), missing ones are the model's most
+    probable label ('predicted'), or null where one of ``columns`` is missing too ('unknown')."""
+    assembler, scaler, indexer, classifier = model.stages
+    nothing = F.lit(None).cast("double")
+    missing = rows.where(F.col(label).isNull())
+    ready = complete_rows(missing, columns)
+    scored = classifier.transform(scaler.transform(assembler.transform(ready.select(key, *columns))))
+    names = IndexToString(inputCol="prediction", outputCol=label, labels=indexer.labels)
+    predicted = names.transform(scored).select(key, label, F.lit("predicted").alias("source"),
+                                               F.array_max(vector_to_array("probability")).alias("probability"))
+    given = rows.where(F.col(label).isNotNull()).select(key, label, F.lit("given").alias("source"), nothing.alias("probability"))
+    unknown = missing.where(reduce(or_, [F.col(c).isNull() for c in columns])).select(
+        key, label, F.lit("unknown").alias("source"), nothing.alias("probability"))
+    return given.unionByName(predicted).unionByName(unknown)
+
+
 def artist_majority_predictions(train: DataFrame, test: DataFrame, label: str = "genre",
                                 key: str = "artist_name") -> DataFrame:
     """Predicts each test row's label as the most frequent training label of the same ``key`` (ties by label);

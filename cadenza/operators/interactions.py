@@ -3,10 +3,12 @@ downsampling, distinct counts and id dictionaries."""
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cadenza.functions.hashing import bernoulli
+from cadenza.functions.hashing import bernoulli, uniform
 from cadenza.operators.relational import INDEX_COLUMN, nth_largest
 from cadenza.session import shared_dir
 
@@ -104,6 +106,58 @@ def downsample_keep_tail(df: DataFrame, n_tail: int = 110000, fraction: float =
     return tail.unionByName(rest.where(bernoulli(fraction, seed, *df.columns)))
 
 
+def _folded(column: str) -> F.Column:
+    """An id without spaces at its ends and with A-Z in lower case."""
+    return F.translate(F.trim(column), string.ascii_uppercase, string.ascii_lowercase)
+
+
+def track_id_repairs(plays: DataFrame, tracks: DataFrame) -> DataFrame:
+    """(track_id, repaired): the ids of ``plays`` that ``tracks`` lacks, but which equal exactly one of its ids when
+    spaces at both ends and the case of A-Z are ignored."""
+    known = tracks.where("track_id IS NOT NULL").select("track_id").distinct()
+    unique = (known.groupBy(_folded("track_id").alias("_folded")).agg(F.min("track_id").alias("repaired"), F.count("*").alias("_n"))
+              .where("_n = 1"))
+    unknown = plays.select("track_id").distinct().join(known, "track_id", "left_anti")
+    return unknown.withColumn("_folded", _folded("track_id")).join(unique, "_folded").select("track_id", "repaired")
+
+
+def add_up_plays(plays: DataFrame, repairs: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per ``keys`` and repaired track id: plays, the number of rows, and how many of them were repaired.
+
+    Plays are added up by their stored id first, so the join with the repairs sees each user and track once.
+    """
+    stored = plays.groupBy(*keys, "track_id").agg(F.sum("count").alias("plays"), F.count("*").alias("n_rows"))
+    fixed = F.col("repaired").isNotNull()
+    return (stored.join(repairs, "track_id", "left")
+            .groupBy(*keys, F.coalesce("repaired", "track_id").alias("track_id"))
+            .agg(F.sum("plays").alias("plays"), F.sum("n_rows").alias("n_rows"),
+                 F.sum(F.when(fixed, F.col("n_rows")).otherwise(0)).alias("n_repaired")))
+
+
+def hold_out_tracks(df: DataFrame, low: float, high: float, seed: int = 0, share: float = 0.5) -> tuple[DataFrame, DataFrame]:
+    """Draws users with chance ``high - low`` and holds out about ``share`` of each one's tracks, at least one and never
+    all: (rows of held-out tracks, the other rows of the drawn users and of those with too few tracks to be drawn).
+
+    A user is drawn when a number made from the id lies in [low, high); rows of other users are in neither table. The
+    track with a user's smallest hash is always held out and that with the largest never, so one aggregation decides,
+    however long a history is, and all rows of one user and track stay together.
+    """
+    drawn = df.where(drawn_users(low, high, seed))
+    place = F.struct(uniform(seed + 1, "user_id", "track_id").alias("u"), F.col("track_id").alias("t"))
+    ends = (drawn.where("track_id IS NOT NULL").groupBy("user_id")
+            .agg(F.min(place).alias("_first"), F.max(place).alias("_last")).where("_first.t != _last.t"))
+    held = ((F.col("_first.t") == F.col("track_id"))
+            | ((uniform(seed + 1, "user_id", "track_id") < share) & (F.col("_last.t") != F.col("track_id"))))
+    marked = drawn.join(ends, "user_id", "left").withColumn("_held", F.coalesce(held, F.lit(False)))
+    return tuple(marked.where(side).select(*df.columns) for side in (F.col("_held"), ~F.col("_held")))
+
+
+def drawn_users(low: float, high: float, seed: int = 0) -> F.Column:
+    """True for rows whose user's number, made from the id alone, lies in [low, high); false without a user."""
+    draw = uniform(seed, "user_id")
+    return F.col("user_id").isNotNull() & (draw >= low) & (draw < high)
+
+
 def count_distinct_listeners(df: DataFrame) -> DataFrame:
     """Rows, distinct users and distinct tracks (exact)."""
     return df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users"),

@@ -122,6 +122,19 @@ def evaluate_genre_classifier(spark: SparkSession, data_dir: str, model_dir: str
     return cls.metrics_report(scored, "genre", "predicted")
 
 
+def complete_genre_labels(spark: SparkSession, data_dir: str, model_dir: str | None = None, out_dir: str | None = None,
+                          reg_params=None, elastic_nets=None) -> DataFrame:
+    """Writes and returns a genre for every recording: its own where it has one, else the saved model's best guess
+    with its probability. Without ``model_dir`` the model is first trained and saved by :func:`train_genre_classifier`."""
+    if model_dir is None:
+        model_dir = new_run_dir(spark, "genre_model")
+        train_genre_classifier(spark, data_dir, reg_params, elastic_nets, model_dir=model_dir)
+    recordings = read_table(spark, data_dir, "fma_features")
+    target = out_dir or new_run_dir(spark, "genre_labels")
+    write_parquet(cls.complete_labels(PipelineModel.load(model_dir), recordings, feat.feature_columns(recordings)), target)
+    return spark.read.parquet(target)
+
+
 def _majority_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     train = _recordings(spark, data_dir, "training")
     test = _recordings(spark, data_dir, "validation").where(F.col("genre").isNotNull())

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cadenza.operators import sailing as ops
+from cadenza.session import new_run_dir
 from cadenza.sources import read_csv_schema, read_json_lines, read_table, write_parquet
+from cadenza.sources.tables import table_path
+from cadenza.streaming import bookings
 
 BOATS_DDL = "bid INT, bname STRING, color STRING"
 
@@ -35,6 +38,24 @@ FROM reserves r JOIN sailors s ON r.sid = s.sid JOIN boats b ON r.bid = b.bid GR
 """
 
 
+def flag_double_bookings(spark: SparkSession, data_dir: str, out_dir: str | None = None, files_per_batch: int = 100) -> DataFrame:
+    """Reads the reservations as a stream of arriving files and lists the days on which a boat is promised to
+    several sailors. Given the same ``out_dir`` again, it reads only files that came in since."""
+    root = out_dir or new_run_dir(spark, "double_bookings")
+    # The braces match the name itself: a stream takes a table that is a single file only by a pattern.
+    landing = table_path(data_dir, "{reserves}")
+    for query in bookings.start_booking_watch(spark, landing, root, f"{root}/progress", files_per_batch):
+        query.awaitTermination()
+    return bookings.read_double_bookings(spark, root)
+
+
+FLAG_DOUBLE_BOOKINGS_SQL = r"""
+WITH dated AS (SELECT bid, sid, TRY_CAST(date AS DATE) AS day FROM reserves
+               WHERE regexp_full_match(date, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}'))
+SELECT bid, day, count(DISTINCT sid) AS n_sailors FROM dated WHERE day IS NOT NULL GROUP BY bid, day HAVING count(DISTINCT sid) > 1
+"""
+
+
 def ingest_sailing(spark: SparkSession, sailors_json: str, reserves_json: str, boats_csv: str,
                    out_dir: str) -> dict[str, DataFrame]:
     """Loads sailors and reserves from JSON lines (schemas inferred) and boats from headerless CSV with the

@@ -108,3 +108,30 @@ def test_classifier_learns_separable_genres(spark, tmp_path):
     assert pred.count() == 60
     report = {(r.scope, r.genre): r for r in cls.metrics_report(pred.where("known_label"), "genre", "predicted").collect()}
     assert report[("overall", None)].f1 > 0.9
+
+
+def test_missing_genres_are_filled_in(spark, tmp_path):
+    # made-up recordings whose genres lie far apart; some lack the genre, some a coefficient too
+    rng = np.random.default_rng(5)
+    shift = {"Rock": 0, "Jazz": 8, "Folk": -8}
+    rows = []
+    for i in range(200):
+        true = list(shift)[i % 3]
+        values = [float(v) for v in rng.normal(size=20) + shift[true]]
+        if i % 25 == 0:
+            values[3] = None
+        split = "training" if i < 150 else "test"
+        rows.append((i, "a", "t", split, "Polka" if i == 199 else None if i % 5 == 0 else true, *values))
+    schema = "track_id BIGINT, artist_name STRING, title STRING, split STRING, genre STRING, " + ", ".join(f"{c} DOUBLE" for c in audio.COEFFICIENTS)
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/fma_features.parquet")
+    found = audio.complete_genre_labels(spark, str(tmp_path), reg_params=[0.01], elastic_nets=[0.1])
+    assert found.columns == ["track_id", "genre", "source", "probability"]
+    got = {r.track_id: r for r in found.collect()}
+    assert len(got) == 200 and got[199].genre == "Polka"
+    for i, r in got.items():
+        if i % 5:
+            assert (r.genre, r.source, r.probability) == (rows[i][4], "given", None)
+        elif i % 25 == 0:
+            assert (r.genre, r.source, r.probability) == (None, "unknown", None)
+        else:
+            assert (r.genre, r.source) == (list(shift)[i % 3], "predicted") and 1 / 3 <= r.probability <= 1

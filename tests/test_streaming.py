@@ -1,7 +1,7 @@
 import os
 import tempfile
 
-from cadenza.streaming import play_totals
+from cadenza.streaming import bookings, play_totals
 
 SCHEMA = play_totals.INTERACTION_SCHEMA
 
@@ -24,3 +24,20 @@ def test_totals_survive_restart_without_double_counting(spark):
     batch = {r.track_id: (r.plays, r.n_rows) for r in
              play_totals.track_totals(spark.createDataFrame(first + second, SCHEMA)).collect()}
     assert got == batch == {"t1": (7, 4), "t2": (1, 1)}
+
+
+def test_double_bookings_follow_late_reservations(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    landing, output, checkpoint = (os.path.join(root, p) for p in ("landing", "bookings", "checkpoint"))
+    # made-up reservations: both ways to write a day, repeats, impossible days and other forms
+    arrivals = [[(1, 7, "2018-8-1"), (1, 7, "2018-08-01"), (2, 7, "2018-8-2"), (3, 8, "2018-2-30"), (3, 8, None)],
+                [(2, 7, "2018-08-1"), (1, 7, "2018-8-1"), (4, 8, "2018-2-30"), (4, 8, " 2018-8-1"), (5, 8, "2018-8-1\n"), (5, 8, "18-8-1")],
+                [(3, 7, "2018-8-1"), (9, 7, "2018-8-2")]]
+    listed = []
+    for n, rows in enumerate(arrivals):
+        spark.createDataFrame(rows, bookings.RESERVATION_SCHEMA).write.parquet(f"{landing}/arrival={n}")
+        for query in bookings.start_booking_watch(spark, f"{landing}/*", output, checkpoint):
+            query.awaitTermination()
+        listed.append({(r.bid, str(r.day), r.n_sailors) for r in bookings.read_double_bookings(spark, output).collect()})
+    assert listed == [set(), {(7, "2018-08-01", 2)}, {(7, "2018-08-01", 3), (7, "2018-08-02", 2)}]
+    assert spark.read.parquet(f"{output}/undated").count() == 6

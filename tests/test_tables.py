@@ -16,6 +16,7 @@ CASES = [
     (sailing_jobs.sailors_over_age, sailing_jobs.SAILORS_OVER_AGE_SQL),
     (sailing_jobs.reserves_excluding_sailor, sailing_jobs.RESERVES_EXCLUDING_SAILOR_SQL),
     (sailing_jobs.distinct_boats_per_sailor, sailing_jobs.DISTINCT_BOATS_PER_SAILOR_SQL),
+    (sailing_jobs.flag_double_bookings, sailing_jobs.FLAG_DOUBLE_BOOKINGS_SQL),
     (matrix_text.matrix_multiply, matrix_text.MATRIX_MULTIPLY_SQL),
     (matrix_text.word_count, matrix_text.WORD_COUNT_SQL),
     (recordings.count_recordings, recordings.COUNT_RECORDINGS_SQL),
