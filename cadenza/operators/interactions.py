@@ -93,17 +93,30 @@ def head_rows(df: DataFrame, n_tail: int = 110000, position: str = INDEX_COLUMN)
     return df.where(F.col(position) < F.lit(cutoff))
 
 
+def thin_rows(df: DataFrame, fraction: float = 0.02, seed: int = 0, block: int = 10_000) -> DataFrame:
+    """Keeps each stored row with chance ``fraction``; copies of a row are decided one by one.
+
+    Equal rows are counted (each task adds up its own first), and the n-th copy of a row gets a draw from the row's content
+    and n. So the same rows stay whatever the files and partitions are. A row with very many copies is drawn in blocks.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
+    blocks = counted.withColumn("_start", F.explode(F.sequence(F.lit(1).cast("long"), "_copies", F.lit(block).cast("long"))))
+    copies = F.sequence("_start", F.least(F.col("_copies"), F.col("_start") + block - 1))
+    kept = F.filter(copies, lambda n: bernoulli(fraction, seed, *df.columns, n))
+    return blocks.withColumn("_copy", F.explode(kept)).select(*df.columns)
+
+
 def downsample_keep_tail(df: DataFrame, n_tail: int = 110000, fraction: float = 0.02, seed: int = 0,
                          position: str = INDEX_COLUMN) -> DataFrame:
     """The last ``n_tail`` rows by position, each distinct row once, plus a repeatable ``fraction`` sample of
-    every other stored row (null positions included)."""
+    all other stored rows (null positions included), by :func:`thin_rows`."""
     cutoff = tail_cutoff(df, n_tail, position)
     if cutoff is None:
         return df.distinct()
     in_tail = F.col(position) >= F.lit(cutoff)
     tail = df.where(in_tail).distinct()
     rest = df.where(~in_tail | F.col(position).isNull())
-    return tail.unionByName(rest.where(bernoulli(fraction, seed, *df.columns)))
+    return tail.unionByName(thin_rows(rest, fraction, seed))
 
 
 def _folded(column: str) -> F.Column:

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,3 +117,17 @@ def test_listener_estimates(spark):
     found = {r.track_id: r for r in approx_listeners_per_track(rows).collect()}
     assert found["a"].listeners == 100 and found["b"].listeners == 1000 and abs(found["c"].listeners - 5000) < 250
     assert all(found[t].plays == 2 * n for t, n in sizes.items())
+
+
+def test_copies_are_thinned_one_by_one(spark):
+    # made-up rows: one stored 25,000 times, many stored three times, and one with nulls
+    rows = spark.range(25_000).selectExpr("'hot' AS a", "1 AS b").union(
+        spark.range(9_000).selectExpr("concat('r', id % 3000)", "cast(id % 3000 AS INT)")).union(
+        spark.range(1_000).selectExpr("cast(null AS STRING)", "cast(null AS INT)"))
+    kept = Counter(map(tuple, ops.thin_rows(rows, 0.2, seed=1, block=700).collect()))
+    assert kept == Counter(map(tuple, ops.thin_rows(rows.repartition(7, "b"), 0.2, seed=1).collect()))
+    assert abs(kept.pop(("hot", 1)) - 5_000) < 4 * (25_000 * 0.16) ** 0.5
+    assert abs(kept.pop((None, None)) - 200) < 4 * (1_000 * 0.16) ** 0.5
+    # independent draws for three copies: 3 * 0.2 * 0.64 of the rows keep one, 3 * 0.04 * 0.8 keep two
+    for copies, share in ((1, 0.384), (2, 0.096), (3, 0.008)):
+        assert abs(sum(n == copies for n in kept.values()) - 3_000 * share) < 4 * (3_000 * share) ** 0.5 + 1
