@@ -58,6 +58,16 @@ def test_taste_map(spark, tastes):
     assert tracks.x.var() >= tracks.y.var()
 
 
+def test_taste_neighbourhoods(spark, tastes, tmp_path):
+    """Users lie next to rows of their own taste, and the map is written."""
+    points = report_jobs.map_taste_neighbourhoods(spark, tastes, str(tmp_path / "map")).toPandas()
+    assert spark.read.parquet(str(tmp_path / "map")).count() == len(points) == 280
+    assert list(points.columns) == ["kind", "id", "x", "y", "term"] and set(points[points.kind == "track"].term) == {"music"}
+    places, odd = points[["x", "y"]].to_numpy(), points["id"].str[1:].astype(int) % 2
+    distance = ((places[:, None] - places) ** 2).sum(axis=2) + np.diag(np.full(280, np.inf))
+    assert np.mean(odd.to_numpy()[distance.argmin(axis=1)] == odd) > 0.9
+
+
 def test_leading_terms_count_all_rows_and_break_ties_by_name(spark):
     tracks = spark.createDataFrame([("t1", "a"), ("t1", "a"), ("t2", "b"), ("t3", "none"), ("t4", None)], "track_id STRING, artist_id STRING")
     terms = spark.createDataFrame([("a", "rock"), ("a", "jazz"), ("b", "rock"), ("b", "Rock"), ("c", "jazz"), ("c", None)], "artist_id STRING, term STRING")

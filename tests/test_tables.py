@@ -1,3 +1,5 @@
+import numpy as np
+import pandas as pd
 import pytest
 
 from cadenza.operators import matrix, people, sailing, text
@@ -80,6 +82,25 @@ def test_matrix_small_product(spark):
     assert matrix.matrix_multiply(a, b, shape=(3, 4)).count() == 12
 
 
+def test_full_blocks_are_multiplied_as_tiles(spark):
+    """Entries below k = 256 and from k = 512 on are dense, those between are sparse. One value in the last block is infinite."""
+    rng = np.random.default_rng(2)
+
+    def entries(rows, columns, k_axis):
+        k = np.indices((rows, columns))[k_axis]
+        i, j = np.nonzero(rng.random((rows, columns)) < np.where((k >= 256) & (k < 512), 0.02, 0.7))
+        return pd.DataFrame({"i": i, "j": j, "x": rng.choice([-2.0, -1.0, 1.0, 2.0], len(i))})
+
+    left, right = entries(300, 700, 1), entries(700, 40, 0)
+    left.loc[(left["j"] >= 512).idxmax(), "x"] = np.inf
+    a, b = spark.createDataFrame(left), spark.createDataFrame(right)
+    assert [r.block for r in matrix._full_blocks(a, b).collect()] == [0]
+    pairs = left.merge(right, left_on="j", right_on="i")
+    expected = (pairs["x_x"] * pairs["x_y"]).groupby([pairs["i_x"], pairs["j_y"]]).sum()
+    assert np.isinf(expected).any() and (expected == 0).any()
+    assert {(r.i, r.j): r.x for r in matrix.matrix_multiply(a, b).collect()} == expected.to_dict()
+
+
 def test_matrix_rejects_unknown_file(spark):
     entries = spark.createDataFrame([("A.txt", 0, 0, 1.0), ("C.txt", 0, 0, 1.0)], "source_file string, i long, j long, x double")
     parts = matrix.split_tagged_entries(entries, {"A.txt": "A", "B.txt": "B"})
