@@ -102,3 +102,13 @@ def test_equal_scores_are_cut_in_order(spark):
     for ties, expected in (("track_id", [f"t{i:03d}" for i in range(5)]), ("index", [f"t{59 - i:03d}" for i in range(5)])):
         rows = sorted(rec.recommend(model, 5, ties=ties).collect())
         assert [r.track_id for r in rows] == expected * 2 and [r.rank for r in rows] == [1, 2, 3, 4, 5] * 2
+
+
+def test_ratings_indexed_once_serve_several_fits(spark):
+    ratings = rec.rating_strategy(planted(spark)[0])
+    dictionaries = rec.id_dictionaries(ratings)
+    indexed = rec.indexed_ratings(ratings, dictionaries).checkpoint()
+    assert indexed.columns == ["user_idx", "track_idx", "rating"] and indexed.count() == ratings.count()
+    one, other = (sorted(rec.train_factor_model(r, rank=3, dictionaries=dictionaries).als.itemFactors.collect()) for r in (ratings, indexed))
+    assert [r.id for r in one] == [r.id for r in other]
+    assert all(a == pytest.approx(b, abs=1e-3) for x, y in zip(one, other, strict=True) for a, b in zip(x.features, y.features, strict=True))
