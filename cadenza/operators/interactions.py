@@ -134,6 +134,12 @@ def track_id_repairs(plays: DataFrame, tracks: DataFrame) -> DataFrame:
     return unknown.withColumn("_folded", _folded("track_id")).join(unique, "_folded").select("track_id", "repaired")
 
 
+def without_copies(plays: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct rows of ``plays``, with all rows of the same ``keys`` and track in one task, so that
+    :func:`add_up_plays` can add them up without moving them again."""
+    return plays.repartition(*keys, "track_id").distinct()
+
+
 def add_up_plays(plays: DataFrame, repairs: DataFrame, keys: list[str]) -> DataFrame:
     """One row per ``keys`` and repaired track id: plays, the number of rows, and how many of them were repaired.
 

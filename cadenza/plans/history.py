@@ -23,7 +23,8 @@ def clean_listening_history(spark: SparkSession, data_dir: str, out_dir: str | N
     usable, unusable = ops.split_quarantine(raw)
     write_parquet(unusable.distinct(), f"{root}/unusable")
     repairs = ops.track_id_repairs(usable, read_table(spark, data_dir, "tracks"))
-    history = ops.add_up_plays(usable.distinct(), repairs, ["split", "user_id"])
+    keys = ["split", "user_id"]
+    history = ops.add_up_plays(ops.without_copies(usable, keys), repairs, keys)
     write_parquet(history.select("split", "user_id", "track_id", "plays", "n_rows", "n_repaired"), f"{root}/history")
     return spark.read.parquet(f"{root}/history")
 

@@ -2,7 +2,7 @@ from collections import Counter
 
 import pytest
 
-from cadenza.operators.interactions import hold_out_tracks
+from cadenza.operators.interactions import add_up_plays, hold_out_tracks, without_copies
 from cadenza.plans import history
 from tests.oracle import assert_same_rows, duck
 
@@ -57,3 +57,12 @@ def test_every_drawn_user_keeps_and_loses_a_track(spark):
     assert {u for u, _, _ in held} == {f"u{u}" for u in range(200) if u % 4} and set(held.values()) == {2}
     assert {u for u, _, t in kept if t} == {f"u{u}" for u in range(200)} and not set(held) & set(kept)
     assert held + kept == Counter(tuple(r) for r in plays.where("user_id IS NOT NULL").collect())
+
+
+def test_plays_move_once_to_lose_copies_and_be_added_up(spark):
+    plays = spark.createDataFrame([("u", 2, "a", 0), ("u", 2, "a", 0), ("u", 3, "a", 1), ("v", 1, "b", 2)], PLAYS)
+    repairs = spark.createDataFrame([("b", "B")], "track_id STRING, repaired STRING")
+    found = add_up_plays(without_copies(plays, ["user_id"]), repairs, ["user_id"])
+    assert {tuple(r) for r in found.collect()} == {("u", "a", 5, 2, 0), ("v", "B", 1, 1, 1)}
+    plan = add_up_plays(without_copies(plays, ["user_id"]), repairs, ["user_id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id") == 2  # the second one brings repaired tracks together
