@@ -128,17 +128,19 @@ def benchmark_storage_queries(spark: SparkSession, sources: dict[str, Callable[[
                               n_trials: int = 5) -> DataFrame:
     """Times every benchmark query on every source ``n_trials`` times and summarises the trials.
 
-    ``sources`` maps a layout name to a function that opens that copy of people. The first trial of each
-    pair is reported apart (it includes file listing and cold caches). Returns (layout, query, n_trials,
-    first_sec, min_sec, median_sec, max_sec), one row per pair.
+    ``sources`` maps a layout name to a function that opens that copy of people. Each copy is opened once, so its
+    files are listed once, which takes long where there are many folders, and is not part of any trial. The first trial
+    of each pair is reported apart (it includes cold caches). Returns (layout, query, n_trials, first_sec, min_sec,
+    median_sec, max_sec), one row per pair.
     """
     rows = []
     for layout, open_source in sources.items():
+        people = open_source()
         for query, run in BENCHMARK_QUERIES.items():
-            trials = []
+            found, trials = run(people), []
             for _ in range(n_trials):
                 spark.catalog.clearCache()
-                trials.append(time_query(run(open_source())))
+                trials.append(time_query(found))
             rows.append((layout, query, n_trials, trials[0], min(trials), statistics.median(trials), max(trials)))
     schema = ("layout STRING, query STRING, n_trials INT, first_sec DOUBLE, min_sec DOUBLE, "
               "median_sec DOUBLE, max_sec DOUBLE")

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cadenza.plans import storage
 from cadenza.sources import layouts
 
 
@@ -48,3 +49,15 @@ def test_partition_values_come_back_as_written(spark, tmp_path):
     found = layouts.read_partitioned(spark, str(tmp_path / "out"), "name STRING, n INT")
     assert {r["n"]: r["name"] for r in found.collect()} == {n: s for s, n in rows}
     assert layouts.rows_read(found.where(F.col("name") == "Ann")) == 1
+
+
+def test_benchmark_opens_each_copy_once_and_runs_every_trial(spark, monkeypatch):
+    people = spark.createDataFrame([("Ann", "Lee", 80000.0, 1), ("Bob", "Lee", 1.0, 2)], storage.PEOPLE_DDL)
+    read, opened, timed = spark.sparkContext.accumulator(0), [], []
+    seen = people.mapInPandas(lambda parts: (read.add(len(part)) or part for part in parts), people.schema)
+    time_query = storage.time_query
+    monkeypatch.setattr(storage, "time_query", lambda df: timed.append(read.value) or time_query(df))
+    rows = storage.benchmark_storage_queries(spark, {"plain": lambda: opened.append(1) or seen}, n_trials=3).collect()
+    assert len(rows) == 4 and {row.n_trials for row in rows} == {3}
+    assert len(opened) == 1
+    assert len(timed) == 12 and all(later - earlier >= 2 for earlier, later in zip(timed, timed[1:]))
