@@ -88,7 +88,11 @@ def train_factor_model(ratings: DataFrame, rank: int = 10, reg_param: float = 0.
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, alpha=alpha, implicitPrefs=True, seed=seed,
               numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=2,
               userCol="user_idx", itemCol="track_idx", ratingCol="rating", coldStartStrategy="drop")
-    return FactorModel(als.fit(indexed), users, tracks)
+    indexed.persist()  # fitting reads the ratings twice, and each time would look up all ids again
+    try:
+        return FactorModel(als.fit(indexed), users, tracks)
+    finally:
+        indexed.unpersist()
 
 
 def factor_table(model: FactorModel) -> DataFrame:

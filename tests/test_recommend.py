@@ -112,3 +112,13 @@ def test_ratings_indexed_once_serve_several_fits(spark):
     one, other = (sorted(rec.train_factor_model(r, rank=3, dictionaries=dictionaries).als.itemFactors.collect()) for r in (ratings, indexed))
     assert [r.id for r in one] == [r.id for r in other]
     assert all(a == pytest.approx(b, abs=1e-3) for x, y in zip(one, other, strict=True) for a, b in zip(x.features, y.features, strict=True))
+
+
+def test_fitting_looks_up_the_ids_of_each_play_once(spark):
+    plays = spark.range(600, numPartitions=3).selectExpr("concat('u', id % 20) AS user_id", "concat('t', id % 31) AS track_id", "1.0D AS rating")
+    dictionaries = rec.id_dictionaries(plays)
+    read = spark.sparkContext.accumulator(0)
+    counted = plays.mapInPandas(lambda parts: (read.add(len(part)) or part for part in parts), plays.schema)
+    model = rec.train_factor_model(counted, rank=2, max_iter=1, dictionaries=dictionaries)
+    assert (model.als.userFactors.count(), model.als.itemFactors.count()) == (20, 31)
+    assert read.value == 600
