@@ -104,3 +104,11 @@ def test_bias_by_hand(spark, tastes):
     found = {r.term: r for r in jobs.recommendation_bias_by_term(spark, tastes, recommendations=recommended).collect()}
     assert found["odd"].rec_share == pytest.approx(2 / 3) and found["odd"].play_share == pytest.approx(0.5)
     assert found["odd"].ratio == pytest.approx(4 / 3) and found["music"].ratio == pytest.approx(1)
+
+
+def test_cold_start_scores_are_single_precision_and_fit_their_ranks(spark):
+    users = spark.createDataFrame([("u", [1.0, 0.0])], "id STRING, features ARRAY<FLOAT>")
+    tracks = spark.createDataFrame([("b", [1.0 + 1e-10, 0.0]), ("a", [1.0, 0.0])], "id STRING, features ARRAY<DOUBLE>")
+    ranked = cold_jobs._rank(users, tracks, 2)
+    assert ranked.schema["score"].dataType.simpleString() == "float"
+    assert [r.track_id for r in ranked.orderBy("rank").collect()] == ["a", "b"]  # equal as stored, so in order of id
